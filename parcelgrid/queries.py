@@ -360,3 +360,151 @@ def tile_clipped_area(spark: SparkSession, tables_dir: str, zoom: int = 16) -> D
     area = TL.clipped_area(joined)
     cs2 = GRID.cell_size * GRID.cell_size
     return area.groupBy("z", "x", "y").agg((F.sum("area") / F.lit(cs2)).alias("area_cells"))
+
+
+# ---------------------------------------------------------------- jobs writing files
+
+def _job(spark: SparkSession, name: str) -> str:
+    from parcelgrid.config import job_dir
+
+    return job_dir(spark, name)
+
+
+def export_parcel_shards(spark: SparkSession, tables_dir: str, extent=None) -> DataFrame:
+    """Export usable current parcels to one shapefile shard per map sheet; returns the records."""
+    from parcelgrid.plans.raster_job import export_shards
+
+    back = export_shards(layer(spark, tables_dir), _job(spark, "export"), extent)
+    return back.select("sheet_id", "bsm", "updated_at", "value", "polygons")
+
+
+def write_shapefiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the export as one shapefile set per non-empty partition; report each set."""
+    from parcelgrid.sources.shapefile import write_shards
+
+    out = _job(spark, "shapefiles")
+    manifest = write_shards(L.export_records(current(spark, tables_dir)), out, shard_by="partition")
+    rows = [(m["shard"], int(m["n_records"])) for m in manifest]
+    # The manifest has one entry per written file set (bounded by the partition count).
+    return spark.createDataFrame(rows, "shard string, n_records bigint")
+
+
+def rasterize_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export shards, then burn each shard into its own raster and write it as GeoTIFF."""
+    import os
+
+    from parcelgrid.plans.raster_job import _save, export_shards, rasterize_shards as burn_shards
+    from parcelgrid.plans.raster_job import write_sheet_rasters
+
+    out = _job(spark, "shard-rasters")
+    export_shards(layer(spark, tables_dir), out)
+    cells = _save(burn_shards(spark, os.path.join(out, "shards")).select("raster_id", "row", "col", "value"),
+                  os.path.join(out, "sheet_cells"))
+    write_sheet_rasters(cells, os.path.join(out, "rasters"))
+    return cells
+
+
+def _mosaic(spark: SparkSession, tables_dir: str):
+    import os
+
+    from parcelgrid.plans.raster_job import _save, build_mosaic, export_shards
+    from parcelgrid.plans.raster_job import rasterize_shards as burn_shards, registered_from_listings
+
+    out = _job(spark, "mosaic")
+    export_shards(layer(spark, tables_dir), out)
+    cells = _save(burn_shards(spark, os.path.join(out, "shards")).select("raster_id", "row", "col", "value"),
+                  os.path.join(out, "sheet_cells"))
+    registered = registered_from_listings(read_table(spark, tables_dir, "folder_listings"))
+    catalog = build_mosaic(registered, cells, os.path.join(out, "mosaic"))
+    return out, catalog
+
+
+def build_land_mosaic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register listed sheet rasters into one mosaic with metadata; returns the catalog."""
+    return _mosaic(spark, tables_dir)[1]
+
+
+def merge_land_mosaic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the mosaic, flatten it and overwrite its attribute table."""
+    import os
+
+    from parcelgrid.plans.raster_job import merge_mosaic
+
+    out, _ = _mosaic(spark, tables_dir)
+    return merge_mosaic(spark, os.path.join(out, "mosaic"), os.path.join(out, "publish"))
+
+
+def land_class_raster_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole raster path from the layer to cells per land class."""
+    from parcelgrid.plans.raster_job import land_class_raster_job as job
+
+    return job(layer(spark, tables_dir), _job(spark, "raster-job"))
+
+
+def write_rasters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each sheet raster and its pyramid levels as GeoTIFF blocks; list the files."""
+    from parcelgrid.sources.geotiff import write_rasters as write
+
+    cells = sheet_cells(spark, tables_dir).select("raster_id", "row", "col", "value")
+    levels = cells.select("raster_id", F.lit(0).alias("level"), "row", "col", "value").unionByName(
+        M.pyramids(cells, MAX_LEVEL))
+    return write(levels, _job(spark, "rasters"))
+
+
+def merge_parcel_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export shards and merge every shard of the folder into one layer."""
+    import os
+
+    from parcelgrid.plans.raster_job import export_shards
+    from parcelgrid.plans.vector_job import merge_shards
+
+    out = _job(spark, "merge")
+    export_shards(layer(spark, tables_dir), out)
+    merged = merge_shards(spark, os.path.join(out, "shards"), os.path.join(out, "merged"))
+    return merged.select("bsm", "updated_at", "value", "polygons")
+
+
+def build_vector_tile_package(spark: SparkSession, tables_dir: str, max_vertices: int = 10000) -> DataFrame:
+    """Index, clip, encode and write the vector tile set of the merged layer."""
+    import os
+
+    from parcelgrid.plans.raster_job import export_shards
+    from parcelgrid.plans.vector_job import merge_shards, tile_package
+
+    out = _job(spark, "tile-package")
+    export_shards(layer(spark, tables_dir), out)
+    merged = merge_shards(spark, os.path.join(out, "shards"), os.path.join(out, "merged"))
+    return tile_package(merged, os.path.join(out, "package"), max_vertices)
+
+
+def vector_tile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default entry point: export, merge and build the indexed tile set in one run."""
+    from parcelgrid.plans.vector_job import vector_tile_job as job
+
+    return job(layer(spark, tables_dir), _job(spark, "vector-job"))
+
+
+def clip_to_tiles(spark: SparkSession, tables_dir: str, max_vertices: int = 10000) -> DataFrame:
+    """Each usable parcel clipped, simplified and quantised to its indexed tiles."""
+    use = usable(spark, tables_dir)
+    feats = TL.with_bbox(_depths(use.select("bsm", "value", "rings")))
+    index, pairs = TL.index_features(feats, max_vertices)
+    assigned = pairs.join(index.select("z", "x", "y", "is_leaf"), ["z", "x", "y"]).join(
+        feats.select("bsm", "value", "rings", "depths"), "bsm")
+    return TL.clip_to_tiles(assigned)
+
+
+def write_vector_tiles(spark: SparkSession, tables_dir: str, max_vertices: int = 10000) -> DataFrame:
+    """Encode every indexed tile as a vector tile and write the set; one row per tile."""
+    import os
+
+    use = usable(spark, tables_dir)
+    feats = TL.with_bbox(_depths(use.select("bsm", "value", "rings")))
+    index, pairs = TL.index_features(feats, max_vertices)
+    assigned = pairs.join(index.select("z", "x", "y", "is_leaf"), ["z", "x", "y"]).join(
+        feats.select("bsm", "value", "rings", "depths"), "bsm")
+    tiles = TL.encode_tiles(TL.clip_to_tiles(assigned), index)
+    out = os.path.join(_job(spark, "vector-tiles"), "tiles")
+    tiles.write.mode("overwrite").partitionBy("z").parquet(out)
+    written = spark.read.parquet(out)
+    return written.select(F.col("z").cast("int"), "x", "y", "n_features", F.length("data").alias("n_bytes"))
