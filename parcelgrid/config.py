@@ -59,8 +59,10 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder.
 
     The folder named in ``spark.checkpoint.dir`` (or set on the context) is the
-    one every executor can reach.  Only when the session has none, as in a
-    local test session, is a fresh folder made and registered.
+    one every executor can reach.  Only a local-mode session without one (a
+    test or a single-machine run) gets a fresh folder of its own; on a cluster
+    a missing setting is an error, since a machine-local folder would lose
+    checkpoints with the executor that wrote them.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -69,6 +71,8 @@ def shared_dir(spark: SparkSession) -> str:
         if current:
             sc.setCheckpointDir(current)
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         current = tempfile.mkdtemp(prefix="parcelgrid-ckpt-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir()

@@ -130,5 +130,7 @@ def land_class_raster_job(layer: DataFrame, out_dir: str, grid: Grid = GRID) ->
     cells = _save(rasterize_shards(spark, os.path.join(out_dir, "shards"), grid)
                   .select("raster_id", "row", "col", "value"), os.path.join(out_dir, "sheet_cells"))
     files = write_sheet_rasters(cells, os.path.join(out_dir, "rasters"), grid)
-    build_mosaic(registered_from_files(files), cells, os.path.join(out_dir, "mosaic"), grid)
+    # The mosaic loads the raster files themselves, as a mosaic of a raster folder does.
+    loaded = geotiff.read_rasters(spark, os.path.join(out_dir, "rasters"), grid).where(F.col("level") == 0)
+    build_mosaic(registered_from_files(files), loaded.drop("level"), os.path.join(out_dir, "mosaic"), grid)
     return merge_mosaic(spark, os.path.join(out_dir, "mosaic"), os.path.join(out_dir, "publish"), grid)
