@@ -186,7 +186,9 @@ def overlapping_parcel_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Spans are joined to spans on (row, block), so only spans of one grid row
     and one column block meet; the overlap of two spans is the number of cells
-    they share in that row.
+    they share in that row.  A block row holds at most 256 disjoint spans, so
+    the candidates that do not overlap are bounded by the block width; every
+    other candidate is a pair the result must report.
     """
     spans = partition_spans(polygon_spans(usable(spark, tables_dir), ["bsm", "value"]))
     a = spans.alias("a")
