@@ -34,12 +34,26 @@ def layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "land_parcels")
 
 
-def current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.current_versions(layer(spark, tables_dir))
+# Columns every query over usable parcels needs: code, label, version, geometry.
+PARCEL_CORE = ("bsm", "dlbm", "updated_at", "geometry")
 
 
-def usable(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.usable_parcels(current(spark, tables_dir))
+def current(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Current versions, of only ``columns`` when given.
+
+    The latest version is picked by ``max_by`` over a struct of the row, which
+    the optimizer cannot prune, so narrowing the columns first is what keeps
+    the Parquet scan to the columns a query uses.
+    """
+    lay = layer(spark, tables_dir)
+    if columns is not None:
+        lay = lay.select(*columns)
+    return L.current_versions(lay)
+
+
+def usable(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Usable current parcels with the core columns and any ``extra`` ones."""
+    return L.usable_parcels(current(spark, tables_dir, PARCEL_CORE + tuple(extra)))
 
 
 def raster_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +63,7 @@ def raster_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sheet_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One raster per map sheet (raster_id = sheet_id), holes kept empty."""
-    return burn(usable(spark, tables_dir), by="sheet_id")
+    return burn(usable(spark, tables_dir, ("sheet_id",)), by="sheet_id")
 
 
 def flat_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,17 +135,18 @@ def label_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_geometry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current parcels with at least one geometry problem flagged."""
-    return Q.geometry_flags(current(spark, tables_dir))
+    return Q.geometry_flags(current(spark, tables_dir, ("bsm", "updated_at", "geometry")))
 
 
 def orphan_unit_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current parcels whose trimmed unit code is missing or unknown."""
-    return Q.orphan_units(current(spark, tables_dir), read_table(spark, tables_dir, "admin_units"))
+    return Q.orphan_units(current(spark, tables_dir, ("bsm", "updated_at", "zldwdm")),
+                          read_table(spark, tables_dir, "admin_units"))
 
 
 def to_multipolygon(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ring grouping counts per current parcel: shells, holes, orphans, dropped."""
-    return Q.ring_groups(current(spark, tables_dir)).drop("polygons")
+    return Q.ring_groups(current(spark, tables_dir, ("bsm", "updated_at", "geometry"))).drop("polygons")
 
 
 def parcel_geometry_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,7 +225,7 @@ def overlapping_parcel_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def class_cells_by_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raster cells per location unit and value, each cell going to its winner's unit."""
-    use = usable(spark, tables_dir)
+    use = usable(spark, tables_dir, ("zldwdm",))
     cells = burn(use.select("bsm", "value", "rings"))
     units_of = use.select(
         F.col("bsm").alias("winner"),
