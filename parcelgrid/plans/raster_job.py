@@ -63,6 +63,27 @@ def write_sheet_rasters(cells: DataFrame, raster_dir: str, grid: Grid = GRID) ->
     return _save(files, raster_dir + "_files")
 
 
+def raster_round_trip(cells: DataFrame, raster_dir: str, grid: Grid = GRID) -> DataFrame:
+    """Write rasters as GeoTIFF blocks, read the folder back and compare per raster.
+
+    ``cells`` holds ``raster_id, row, col, value``.  Returns ``raster_id,
+    n_written, n_read, n_mismatched``: source cells, cells read back, and cells
+    missing, extra or with another value.  A published image set that loses or
+    alters cells shows up here before it is served.
+    """
+    spark = cells.sparkSession
+    source = _save(cells.select("raster_id", "row", "col", "value"), raster_dir + "_source")
+    write_sheet_rasters(source, raster_dir, grid)
+    back = geotiff.read_rasters(spark, raster_dir, grid).where(F.col("level") == 0).drop("level")
+    both = source.alias("s").join(back.alias("b"), ["raster_id", "row", "col"], "full_outer")
+    differs = F.col("s.value").isNull() | F.col("b.value").isNull() | (F.col("s.value") != F.col("b.value"))
+    return both.groupBy("raster_id").agg(
+        F.count("s.value").alias("n_written"),
+        F.count("b.value").alias("n_read"),
+        F.sum(F.when(differs, 1).otherwise(0)).cast("long").alias("n_mismatched"),
+    )
+
+
 def build_mosaic(registered: DataFrame, cells: DataFrame, out_dir: str, grid: Grid = GRID,
                  max_level: int = MAX_LEVEL) -> DataFrame:
     """Create a mosaic from registered rasters and write its metadata.

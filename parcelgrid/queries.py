@@ -395,6 +395,16 @@ def export_parcel_shards(spark: SparkSession, tables_dir: str, extent=None) -> D
     return back.select("sheet_id", "bsm", "updated_at", "value", "polygons")
 
 
+def raster_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sheet rasters written as GeoTIFF blocks and read back: cells written, read and mismatched."""
+    import os
+
+    from parcelgrid.plans.raster_job import raster_round_trip as round_trip
+
+    cells = sheet_cells(spark, tables_dir).select("raster_id", "row", "col", "value")
+    return round_trip(cells, os.path.join(_job(spark, "raster-round-trip"), "rasters"))
+
+
 def write_shapefiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the export as one shapefile set per non-empty partition; report each set."""
     from parcelgrid.sources.shapefile import write_shards
