@@ -94,12 +94,14 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers on every executor.
 
-    Python-backed steps (``mapInPandas``, ``applyInPandas``, Python data
+    Python-backed steps (``mapInArrow``, ``applyInPandas``, Python data
     sources) run the package's code on executors.  When the package is not
-    installed there, it is zipped once per session into the shared folder and
-    added with ``addPyFile``.
+    installed there, it is zipped once per session into the shared folder,
+    through Spark's Hadoop file system so any scheme the cluster uses works,
+    and added with ``addPyFile``.
     """
     import importlib.util
+    import io
     import zipfile
 
     app = spark.sparkContext.applicationId
@@ -107,16 +109,22 @@ def ship_package(spark: SparkSession) -> None:
         return
     spec = importlib.util.find_spec("parcelgrid")
     root = os.path.dirname(spec.origin)
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    os.makedirs(base, exist_ok=True)
-    target = os.path.join(base, f"parcelgrid-{uuid.uuid4().hex[:8]}.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, names in os.walk(root):
             for name in names:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.join("parcelgrid", os.path.relpath(full, root)))
+    base = shared_dir(spark).rstrip("/")
+    target = f"{base}/parcelgrid-{uuid.uuid4().hex[:8]}.zip"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
