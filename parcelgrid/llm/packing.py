@@ -138,7 +138,8 @@ def pack(
 
     How it scales: texts are tokenized where they are read.  Pieces are then
     dealt evenly into shards of about ``SHARD_PIECES``, whatever their ids,
-    and each shard is packed by best-fit decreasing on its own.
+    and each shard is packed by best-fit decreasing on its own.  Only lengths
+    enter that step; the places found are joined back to the pieces.
     """
     pieces = tokenized_pieces(docs, ranks_file, capacity, end_id, id_column, text_column, with_ids)
     pieces = stored(pieces.withColumn("row_number", F.monotonically_increasing_id()), "pieces")
@@ -149,11 +150,11 @@ def pack(
         bins, offsets = best_fit(group["length"].tolist(), capacity)
         group["sequence_id"] = group["shard"].astype("int64") * (1 << 32) + bins
         group["offset"] = offsets
-        return group.drop(columns=["shard", "row_number"])
+        return group[["row_number", "sequence_id", "offset"]]
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema if f.name != "row_number")
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("row_number"), F.lit(shards)))
-    return dealt.groupBy("shard").applyInPandas(packed, f"{schema}, sequence_id long, offset long")
+    lengths = pieces.select("row_number", "length", F.pmod(F.xxhash64("row_number"), F.lit(shards)).alias("shard"))
+    places = lengths.groupBy("shard").applyInPandas(packed, "row_number long, sequence_id long, offset long")
+    return pieces.join(places, "row_number").drop("row_number")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
