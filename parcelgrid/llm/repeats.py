@@ -23,11 +23,13 @@ from parcelgrid.llm.common import read_table
 # Bytes whose hash decides whether a place is an anchor.
 GRAM = 32
 # Bytes of text for each exchange bucket.
-BUCKET_BYTES = 16_000_000
+BUCKET_BYTES = 4_000_000
 CODES = np.random.default_rng(17).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 FACTOR = 0x9E3779B97F4A7C15
-ANCHOR = np.dtype([("hash", "u8"), ("row", "i8"), ("at", "i4")])
-STRING = np.dtype([("doc", "i8"), ("row", "i8"), ("at", "i4"), ("first", "i4"), ("size", "i4")])
+PLACE = [("first", "i4"), ("size", "i4")]
+ANCHOR = np.dtype([("hash", "u8"), ("row", "i8"), *PLACE])
+KEPT = np.dtype([("hash", "u8"), *PLACE])
+STRING = np.dtype([("doc", "i8"), ("row", "i8"), *PLACE, ("known", "?")])
 
 
 def window_hashes(text: np.ndarray, size: int) -> np.ndarray:
@@ -46,33 +48,37 @@ def window_hashes(text: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
-    """The best of every ``width`` values in a row."""
+def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` values in a row."""
     reached = 1
     while reached < width:
         step = min(reached, width - reached)
-        values = best(values[:-step], values[step:])
+        values = np.minimum(values[:-step], values[step:])
         reached += step
     return values
 
 
-def anchors(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of a text's anchors; every ``length`` bytes hold one at least.
+def anchors(text: np.ndarray, length: int) -> np.ndarray:
+    """A text's anchors: ``hash``, and ``first`` and ``size`` of the stretch each stands for.
 
-    An anchor is a place whose hash is the least of all in some string of
-    that length, so equal strings have the same anchors in the same places.
+    The anchor of a string of ``length`` bytes is the first place with the
+    least hash in it, so equal strings have equal anchors.  Strings that
+    start one after the other mostly share theirs; together they make up a
+    stretch.  The stretches of a text hold each of its strings once.
     """
     if len(text) < length:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+        return np.empty(0, ANCHOR)
     hashes = window_hashes(text, GRAM)
     hashes ^= hashes >> np.uint64(29)
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
-    hashes ^= hashes >> np.uint64(32)
-    width = length - GRAM + 1
-    least = sliding(hashes, width, np.minimum)
-    edge = np.zeros(width - 1, np.uint64)
-    places = np.nonzero(sliding(np.concatenate([edge, least, edge]), width, np.maximum) == hashes)[0]
-    return places, hashes[places]
+    place = np.uint64(2**31 - 1)
+    ranked = (hashes & ~place) | np.arange(len(hashes), dtype=np.uint64)
+    chosen = (sliding_least(ranked, length - GRAM + 1) & place).astype(np.int64)
+    first = np.insert(np.nonzero(np.diff(chosen))[0] + 1, 0, 0)
+    out = np.empty(len(first), ANCHOR)
+    out["hash"], out["first"] = hashes[chosen[first]], first
+    out["size"] = np.diff(np.append(first, len(chosen))) + length - 1
+    return out
 
 
 def repeated_anchors(records: np.ndarray) -> np.ndarray:
@@ -85,14 +91,13 @@ def repeated_anchors(records: np.ndarray) -> np.ndarray:
 def repeated_windows(records: np.ndarray, strings: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, start and end of each run of windows that an earlier string of ``length`` bytes equals.
 
-    ``strings`` holds the records' bytes one after the other; each starts
-    ``first`` bytes into its document.  Earlier means a smaller document, or
+    ``strings`` holds the records' stretches one after the other.  Earlier means a smaller document, or
     the same one and an earlier start.
     """
-    order = np.lexsort((records["at"], records["row"], records["doc"]))
+    order = np.lexsort((records["first"], records["row"], records["doc"]))
     starts = (np.cumsum(records["size"]) - records["size"])[order]
     records = records[order]
-    counts = np.minimum(records["at"] - records["first"] + 1, records["size"] - length + 1).clip(0)
+    counts = records["size"] - length + 1
     owner = np.repeat(np.arange(len(records)), counts)
     inner = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     hashes = window_hashes(strings, length)[starts[owner] + inner]
@@ -116,7 +121,7 @@ def in_buckets(records: np.ndarray, bucket: np.ndarray):
 
 
 def repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` numbered by ``row``, with ``removed``: byte spans of repeated strings.
+    """``docs`` with ``removed``, the byte spans of repeated strings.
 
     A byte is removed if it lies in a string of ``length`` bytes that also
     starts earlier: in a document with a smaller id, or further up in the same
@@ -129,56 +134,57 @@ def repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id", text_
     64-bit hashes.
     """
     ship_package(docs.sparkSession)
-    text = F.coalesce(F.col(text_column).cast("string"), F.lit("")).cast("binary")
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.coalesce(F.col(id_column).cast("long"), F.lit(2**63 - 1)).alias("doc"), text.alias("text"))
-    size = numbered.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    text = F.coalesce(F.col(text_column).cast("string"), F.lit("")).cast("binary").alias("text")
+    doc = F.coalesce(F.col(id_column).cast("long"), F.lit(2**63 - 1)).alias("doc")
+    numbered = docs.select(F.monotonically_increasing_id().alias("__row"), "*")
+    row = F.col("__row").alias("row")
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     buckets = max(1, math.ceil(size / BUCKET_BYTES))
 
     def find(batches):
         for batch in batches:
             found = []
             for row, own in zip(batch["row"].to_pylist(), batch["text"]):
-                places, hashes = anchors(np.frombuffer(own.as_buffer(), np.uint8), length)
-                records = np.empty(len(places), ANCHOR)
-                records["hash"], records["row"], records["at"] = hashes, row, places
-                found.append(records)
+                found.append(anchors(np.frombuffer(own.as_buffer(), np.uint8), length))
+                found[-1]["row"] = row
             records = np.concatenate(found) if found else np.empty(0, ANCHOR)
             yield packed((b, records[part].tobytes(), b"") for b, part in in_buckets(records, records["hash"] % np.uint64(buckets)))
 
     def keep(group: pd.DataFrame) -> pd.DataFrame:
         records = repeated_anchors(np.frombuffer(b"".join(group["records"]), ANCHOR))
-        records = records[np.lexsort((records["at"], records["row"]))]
+        records = records[np.argsort(records["row"], kind="stable")]
         rows, heads = np.unique(records["row"], return_index=True)
-        places = [part.astype("<i4").tobytes() for part in np.split(records["at"], heads[1:])] if len(rows) else []
+        places = [part.tobytes() for part in np.split(records[["hash", "first", "size"]].astype(KEPT), heads[1:])] if len(rows) else []
         return pd.DataFrame({"row": rows, "places": places})
 
     def surround(batches):
         for batch in batches:
-            records, strings, bucket = [], [], []
-            for row, doc, own, lists in zip(*(batch[c].to_pylist() for c in ("row", "doc", "text", "places"))):
-                places = np.sort(np.frombuffer(b"".join(lists), "<i4"))
-                before = np.insert(places[:-1] + 1, 0, 0)
-                for at, first in zip(places.tolist(), np.maximum(before, places - length + GRAM).tolist()):
-                    string = own[first: at + length]
-                    if len(string) >= length:
-                        records.append((doc, row, at, first, len(string)))
-                        strings.append(string)
-                        bucket.append(int.from_bytes(own[at: at + 8], "little") * FACTOR % 2**64 >> 20)
+            records, strings, bucket, whole = [], [], [], set()
+            for doc, row, own, lists in sorted(zip(*(batch[c].to_pylist() for c in ("doc", "row", "text", "places"))), key=lambda r: r[:2]):
+                for own_hash, first, size in np.sort(np.frombuffer(b"".join(lists), KEPT), order="first").tolist():
+                    string = own[first: first + size]
+                    known = string in whole  # an earlier equal stretch of this batch speaks for it
+                    whole.add(string)
+                    records.append((doc, row, first, size, known))
+                    strings.append(b"" if known else string)
+                    bucket.append(own_hash)
             table = np.array(records, STRING)
             yield packed((b, table[part].tobytes(), b"".join(strings[i] for i in part)) for b, part in in_buckets(table, np.array(bucket, np.uint64) % np.uint64(buckets)))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         records = np.frombuffer(b"".join(group["records"]), STRING)
-        rows, starts, ends = repeated_windows(records, np.frombuffer(b"".join(group["strings"]), np.uint8), length)
-        return pd.DataFrame({"row": rows, "start": starts, "end": ends})
+        known, records = records[records["known"]], records[~records["known"]]
+        found = repeated_windows(records, np.frombuffer(b"".join(group["strings"]), np.uint8), length)
+        sure = known["row"], known["first"], known["first"] + known["size"]
+        return pd.DataFrame({name: np.concatenate(both) for name, *both in zip(("row", "start", "end"), found, sure)})
 
     blobs = "bucket long, records binary, strings binary"
-    survivors = numbered.select("row", "text").mapInArrow(find, blobs).groupBy("bucket").applyInPandas(keep, "row long, places binary")
-    survivors = survivors.groupBy("row").agg(F.collect_list("places").alias("places"))
-    around = numbered.join(survivors, "row").mapInArrow(surround, blobs)
+    survivors = numbered.select(row, text).mapInArrow(find, blobs).groupBy("bucket").applyInPandas(keep, "row long, places binary")
+    survivors = survivors.groupBy(F.col("row").alias("__row")).agg(F.collect_list("places").alias("places"))
+    around = numbered.join(survivors, "__row").select(row, doc, text, "places").mapInArrow(surround, blobs)
     spans = around.groupBy("bucket").applyInPandas(compare, "row long, start long, end long")
-    removed = spans.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("removed"))
-    return docs.select(F.monotonically_increasing_id().alias("row"), "*").join(removed, "row", "left")
+    removed = spans.groupBy(F.col("row").alias("__row")).agg(F.collect_list(F.struct("start", "end")).alias("removed"))
+    return numbered.join(removed, "__row", "left").drop("__row")
 
 
 def packed(parts) -> pa.RecordBatch:
