@@ -143,11 +143,6 @@ def merge_features(*layers: DataFrame) -> DataFrame:
     return merged
 
 
-def with_value(df: DataFrame, label: str = "dlbm") -> DataFrame:
-    """Add the integer class ``value`` of the label (null when invalid)."""
-    return df.withColumn("value", class_value(label))
-
-
 def usable_condition(rings: Column | None = None, value: Column | None = None) -> Column:
     """Usable: valid label, a geometry with at least one ring, all points in range."""
     r = F.col("geometry.rings") if rings is None else rings

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelgrid.config import BLOCK_COLS, GRID, MAX_LEVEL, Grid
+from parcelgrid.operators.rasterize import partition_spans, polygon_spans, span_cells
 
 _BLOCK_SHIFT = BLOCK_COLS.bit_length() - 1
 
@@ -223,3 +224,29 @@ def level_attribute_table(flat: DataFrame, levels: DataFrame) -> DataFrame:
     return base.unionByName(upper).groupBy("level", "value").agg(F.count(F.lit(1)).alias("n_cells")).select(
         F.col("level").cast("int"), F.col("value").cast("int"), "n_cells"
     )
+
+
+def seam_gaps(features: DataFrame, frames: DataFrame, grid: Grid = GRID) -> DataFrame:
+    """Cells that features cover, but no feature of a sheet whose frame holds the cell.
+
+    ``features`` has ``bsm, value, sheet_id, rings``; ``frames`` has
+    ``sheet_id, xmin, ymin, xmax, ymax``.  A frame holds the cell centres from
+    its western edge and its northern edge on, without the eastern and the
+    southern one.  A sheet without a frame holds all its cells.  Returns
+    ``row, col`` and the ``value``, ``bsm`` and ``sheet_id`` of the feature
+    that wins the cell.
+
+    One pass over the covered cells answers both questions, so the single and
+    the sheet rasters are never built and joined.
+    """
+    edges = ["xmin", "ymin", "xmax", "ymax"]
+    framed = features.select("bsm", "value", "sheet_id", "rings").join(frames.select("sheet_id", *edges), "sheet_id", "left")
+    cells = span_cells(partition_spans(polygon_spans(framed, ["bsm", "value", "sheet_id", *edges], grid)))
+    x = F.lit(grid.x0) + (F.col("col") + 0.5) * grid.cell_size
+    y = F.lit(grid.y0) - (F.col("row") + 0.5) * grid.cell_size
+    held = (x >= F.col("xmin")) & (x < F.col("xmax")) & (y > F.col("ymin")) & (y <= F.col("ymax"))
+    settled = cells.groupBy("row", "blk", "col").agg(
+        F.max_by(F.struct(F.col("value").cast("int").alias("value"), "bsm", "sheet_id"), "bsm").alias("winner"),
+        F.bool_or(F.coalesce(held, F.lit(True))).alias("held"),
+    )
+    return settled.where(~F.col("held")).select("row", "col", "winner.*")

@@ -9,6 +9,7 @@ are read by several later steps without recomputing the rasterization.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,11 +57,21 @@ def rasterize_shards(spark: SparkSession, shards_dir: str, grid: Grid = GRID) ->
     return rasterize(feats, grid, by="sheet_id", holes="fill")
 
 
-def write_sheet_rasters(cells: DataFrame, raster_dir: str, grid: Grid = GRID) -> DataFrame:
-    """Write level-0 GeoTIFF blocks for every raster; returns the file list."""
+def new_run(folder: str) -> str:
+    """A folder for the raster blocks of one run, so that a rerun never reads those of an earlier one."""
+    return os.path.join(folder, f"run-{uuid.uuid4().hex[:12]}")
+
+
+def write_sheet_rasters(cells: DataFrame, raster_dir: str, grid: Grid = GRID) -> tuple[str, DataFrame]:
+    """Write level-0 GeoTIFF blocks for every raster.
+
+    Returns the folder of this run's blocks and the list of its files, which
+    is also stored, replacing the last one, at ``<raster_dir>_files``.
+    """
+    folder = new_run(raster_dir)
     files = geotiff.write_rasters(cells.select("raster_id", F.lit(0).alias("level"), "row", "col", "value"),
-                                  raster_dir, grid)
-    return _save(files, raster_dir + "_files")
+                                  folder, grid)
+    return folder, _save(files, raster_dir + "_files")
 
 
 def raster_round_trip(cells: DataFrame, raster_dir: str, grid: Grid = GRID) -> DataFrame:
@@ -73,8 +84,8 @@ def raster_round_trip(cells: DataFrame, raster_dir: str, grid: Grid = GRID) -> D
     """
     spark = cells.sparkSession
     source = _save(cells.select("raster_id", "row", "col", "value"), raster_dir + "_source")
-    write_sheet_rasters(source, raster_dir, grid)
-    back = geotiff.read_rasters(spark, raster_dir, grid).where(F.col("level") == 0).drop("level")
+    folder, _ = write_sheet_rasters(source, raster_dir, grid)
+    back = geotiff.read_rasters(spark, folder, grid).where(F.col("level") == 0).drop("level")
     both = source.alias("s").join(back.alias("b"), ["raster_id", "row", "col"], "full_outer")
     differs = F.col("s.value").isNull() | F.col("b.value").isNull() | (F.col("s.value") != F.col("b.value"))
     return both.groupBy("raster_id").agg(
@@ -128,8 +139,7 @@ def merge_mosaic(spark: SparkSession, mosaic_dir: str, out_dir: str, grid: Grid
     """
     cells = spark.read.parquet(os.path.join(mosaic_dir, "cells"))
     flat = _save(M.flatten(cells).select("raster_id", "row", "col", "value"), os.path.join(out_dir, "flat"))
-    geotiff.write_rasters(flat.select("raster_id", F.lit(0).alias("level"), "row", "col", "value"),
-                          os.path.join(out_dir, "flat_tif"), grid).count()
+    write_sheet_rasters(flat, os.path.join(out_dir, "flat_tif"), grid)
     return _save(M.attribute_table(flat), os.path.join(out_dir, "attribute_table"))
 
 
@@ -150,8 +160,8 @@ def land_class_raster_job(layer: DataFrame, out_dir: str, grid: Grid = GRID) ->
     export_shards(layer, out_dir)
     cells = _save(rasterize_shards(spark, os.path.join(out_dir, "shards"), grid)
                   .select("raster_id", "row", "col", "value"), os.path.join(out_dir, "sheet_cells"))
-    files = write_sheet_rasters(cells, os.path.join(out_dir, "rasters"), grid)
+    folder, files = write_sheet_rasters(cells, os.path.join(out_dir, "rasters"), grid)
     # The mosaic loads the raster files themselves, as a mosaic of a raster folder does.
-    loaded = geotiff.read_rasters(spark, os.path.join(out_dir, "rasters"), grid).where(F.col("level") == 0)
+    loaded = geotiff.read_rasters(spark, folder, grid).where(F.col("level") == 0)
     build_mosaic(registered_from_files(files), loaded.drop("level"), os.path.join(out_dir, "mosaic"), grid)
     return merge_mosaic(spark, os.path.join(out_dir, "mosaic"), os.path.join(out_dir, "publish"), grid)

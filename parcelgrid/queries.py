@@ -227,7 +227,7 @@ def class_cells_by_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raster cells per location unit and value, each cell going to its winner's unit."""
     use = usable(spark, tables_dir, ("zldwdm",))
     cells = burn(use.select("bsm", "value", "rings"))
-    units_of = use.select(
+    units_of = current(spark, tables_dir, ("bsm", "updated_at", "zldwdm")).select(
         F.col("bsm").alias("winner"),
         F.when(trim_space("zldwdm") == "", F.lit(None)).otherwise(trim_space("zldwdm")).alias("zldwdm"),
     )
@@ -238,6 +238,12 @@ def class_cells_by_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
         "zldwdm", F.col("value").cast("int"), F.col("n_cells").cast("long"), "unit_name")
 
 
+def sheet_seam_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Covered cells that every sheet raster loses once it is cut to its sheet's frame."""
+    frames = read_table(spark, tables_dir, "map_sheets")
+    return M.seam_gaps(usable(spark, tables_dir, ("sheet_id",)), frames)
+
+
 # ---------------------------------------------------------------- mosaic
 
 def flatten_mosaic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -381,49 +387,50 @@ def tile_clipped_area(spark: SparkSession, tables_dir: str, zoom: int = 16) -> D
 
 # ---------------------------------------------------------------- jobs writing files
 
-def _job(spark: SparkSession, name: str) -> str:
+def _job(spark: SparkSession, name: str, out_dir: str | None) -> str:
+    """The folder a job writes to: the caller's, or a fresh one in the shared folder."""
     from parcelgrid.config import job_dir
 
-    return job_dir(spark, name)
+    return out_dir or job_dir(spark, name)
 
 
-def export_parcel_shards(spark: SparkSession, tables_dir: str, extent=None) -> DataFrame:
+def export_parcel_shards(spark: SparkSession, tables_dir: str, extent=None, out_dir: str | None = None) -> DataFrame:
     """Export usable current parcels to one shapefile shard per map sheet; returns the records."""
     from parcelgrid.plans.raster_job import export_shards
 
-    back = export_shards(layer(spark, tables_dir), _job(spark, "export"), extent)
+    back = export_shards(layer(spark, tables_dir), _job(spark, "export", out_dir), extent)
     return back.select("sheet_id", "bsm", "updated_at", "value", "polygons")
 
 
-def raster_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+def raster_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sheet rasters written as GeoTIFF blocks and read back: cells written, read and mismatched."""
     import os
 
     from parcelgrid.plans.raster_job import raster_round_trip as round_trip
 
     cells = sheet_cells(spark, tables_dir).select("raster_id", "row", "col", "value")
-    return round_trip(cells, os.path.join(_job(spark, "raster-round-trip"), "rasters"))
+    return round_trip(cells, os.path.join(_job(spark, "raster-round-trip", out_dir), "rasters"))
 
 
-def write_shapefiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_shapefiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the export as one shapefile set per non-empty partition; report each set."""
     from parcelgrid.sources.shapefile import write_shards
 
-    out = _job(spark, "shapefiles")
+    out = _job(spark, "shapefiles", out_dir)
     manifest = write_shards(L.export_records(current(spark, tables_dir)), out, shard_by="partition")
     rows = [(m["shard"], int(m["n_records"])) for m in manifest]
     # The manifest has one entry per written file set (bounded by the partition count).
     return spark.createDataFrame(rows, "shard string, n_records bigint")
 
 
-def rasterize_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rasterize_shards(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export shards, then burn each shard into its own raster and write it as GeoTIFF."""
     import os
 
     from parcelgrid.plans.raster_job import _save, export_shards, rasterize_shards as burn_shards
     from parcelgrid.plans.raster_job import write_sheet_rasters
 
-    out = _job(spark, "shard-rasters")
+    out = _job(spark, "shard-rasters", out_dir)
     export_shards(layer(spark, tables_dir), out)
     cells = _save(burn_shards(spark, os.path.join(out, "shards")).select("raster_id", "row", "col", "value"),
                   os.path.join(out, "sheet_cells"))
@@ -431,13 +438,13 @@ def rasterize_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells
 
 
-def _mosaic(spark: SparkSession, tables_dir: str):
+def _mosaic(spark: SparkSession, tables_dir: str, out_dir: str | None = None):
     import os
 
     from parcelgrid.plans.raster_job import _save, build_mosaic, export_shards
     from parcelgrid.plans.raster_job import rasterize_shards as burn_shards, registered_from_listings
 
-    out = _job(spark, "mosaic")
+    out = _job(spark, "mosaic", out_dir)
     export_shards(layer(spark, tables_dir), out)
     cells = _save(burn_shards(spark, os.path.join(out, "shards")).select("raster_id", "row", "col", "value"),
                   os.path.join(out, "sheet_cells"))
@@ -446,69 +453,79 @@ def _mosaic(spark: SparkSession, tables_dir: str):
     return out, catalog
 
 
-def build_land_mosaic(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_land_mosaic(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Register listed sheet rasters into one mosaic with metadata; returns the catalog."""
-    return _mosaic(spark, tables_dir)[1]
+    return _mosaic(spark, tables_dir, out_dir)[1]
 
 
-def merge_land_mosaic(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merge_land_mosaic(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the mosaic, flatten it and overwrite its attribute table."""
     import os
 
     from parcelgrid.plans.raster_job import merge_mosaic
 
-    out, _ = _mosaic(spark, tables_dir)
+    out, _ = _mosaic(spark, tables_dir, out_dir)
     return merge_mosaic(spark, os.path.join(out, "mosaic"), os.path.join(out, "publish"))
 
 
-def land_class_raster_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def land_class_raster_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole raster path from the layer to cells per land class."""
     from parcelgrid.plans.raster_job import land_class_raster_job as job
 
-    return job(layer(spark, tables_dir), _job(spark, "raster-job"))
+    return job(layer(spark, tables_dir), _job(spark, "raster-job", out_dir))
 
 
-def write_rasters(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_rasters(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each sheet raster and its pyramid levels as GeoTIFF blocks; list the files."""
+    from parcelgrid.plans.raster_job import new_run
     from parcelgrid.sources.geotiff import write_rasters as write
 
     cells = sheet_cells(spark, tables_dir).select("raster_id", "row", "col", "value")
     levels = cells.select("raster_id", F.lit(0).alias("level"), "row", "col", "value").unionByName(
         M.pyramids(cells, MAX_LEVEL))
-    return write(levels, _job(spark, "rasters"))
+    return write(levels, new_run(_job(spark, "rasters", out_dir)))
 
 
-def merge_parcel_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merge_parcel_shards(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export shards and merge every shard of the folder into one layer."""
     import os
 
     from parcelgrid.plans.raster_job import export_shards
     from parcelgrid.plans.vector_job import merge_shards
 
-    out = _job(spark, "merge")
+    out = _job(spark, "merge", out_dir)
     export_shards(layer(spark, tables_dir), out)
     merged = merge_shards(spark, os.path.join(out, "shards"), os.path.join(out, "merged"))
     return merged.select("bsm", "updated_at", "value", "polygons")
 
 
-def build_vector_tile_package(spark: SparkSession, tables_dir: str, max_vertices: int = 10000) -> DataFrame:
+def build_vector_tile_package(spark: SparkSession, tables_dir: str, max_vertices: int = 10000, out_dir: str | None = None) -> DataFrame:
     """Index, clip, encode and write the vector tile set of the merged layer."""
     import os
 
     from parcelgrid.plans.raster_job import export_shards
     from parcelgrid.plans.vector_job import merge_shards, tile_package
 
-    out = _job(spark, "tile-package")
+    out = _job(spark, "tile-package", out_dir)
     export_shards(layer(spark, tables_dir), out)
     merged = merge_shards(spark, os.path.join(out, "shards"), os.path.join(out, "merged"))
     return tile_package(merged, os.path.join(out, "package"), max_vertices)
 
 
-def vector_tile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tile_size_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stored bytes of every tile of the written tile set, and of its zoom."""
+    import os
+
+    out = _job(spark, "tile-sizes", out_dir)
+    build_vector_tile_package(spark, tables_dir, out_dir=out)
+    return TL.tile_sizes(spark.read.parquet(os.path.join(out, "package", "tiles")))
+
+
+def vector_tile_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Default entry point: export, merge and build the indexed tile set in one run."""
     from parcelgrid.plans.vector_job import vector_tile_job as job
 
-    return job(layer(spark, tables_dir), _job(spark, "vector-job"))
+    return job(layer(spark, tables_dir), _job(spark, "vector-job", out_dir))
 
 
 def clip_to_tiles(spark: SparkSession, tables_dir: str, max_vertices: int = 10000) -> DataFrame:
@@ -521,7 +538,7 @@ def clip_to_tiles(spark: SparkSession, tables_dir: str, max_vertices: int = 1000
     return TL.clip_to_tiles(assigned)
 
 
-def write_vector_tiles(spark: SparkSession, tables_dir: str, max_vertices: int = 10000) -> DataFrame:
+def write_vector_tiles(spark: SparkSession, tables_dir: str, max_vertices: int = 10000, out_dir: str | None = None) -> DataFrame:
     """Encode every indexed tile as a vector tile and write the set; one row per tile."""
     import os
 
@@ -531,7 +548,7 @@ def write_vector_tiles(spark: SparkSession, tables_dir: str, max_vertices: int =
     assigned = pairs.join(index.select("z", "x", "y", "is_leaf"), ["z", "x", "y"]).join(
         feats.select("bsm", "value", "rings", "depths"), "bsm")
     tiles = TL.encode_tiles(TL.clip_to_tiles(assigned), index)
-    out = os.path.join(_job(spark, "vector-tiles"), "tiles")
+    out = os.path.join(_job(spark, "vector-tiles", out_dir), "tiles")
     tiles.write.mode("overwrite").partitionBy("z").parquet(out)
     written = spark.read.parquet(out)
     return written.select(F.col("z").cast("int"), "x", "y", "n_features", F.length("data").alias("n_bytes"))

@@ -50,11 +50,20 @@ FOLDER_LISTINGS = T.StructType([
     T.StructField("modified_at", T.TimestampType()),
 ])
 
+MAP_SHEETS = T.StructType([
+    T.StructField("sheet_id", T.LongType()),
+    T.StructField("xmin", T.DoubleType()),
+    T.StructField("ymin", T.DoubleType()),
+    T.StructField("xmax", T.DoubleType()),
+    T.StructField("ymax", T.DoubleType()),
+])
+
 SCHEMAS = {
     "land_parcels": LAND_PARCELS,
     "admin_units": ADMIN_UNITS,
     "land_classes": LAND_CLASSES,
     "folder_listings": FOLDER_LISTINGS,
+    "map_sheets": MAP_SHEETS,
 }
 
 

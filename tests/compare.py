@@ -5,7 +5,7 @@ import math
 
 import duckdb
 
-TABLES = ("land_parcels", "admin_units", "land_classes", "folder_listings")
+TABLES = ("land_parcels", "admin_units", "land_classes", "folder_listings", "map_sheets")
 
 
 def duck(tables_dir: str):

@@ -3,9 +3,12 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelgrid import queries as q
 from parcelgrid.operators import mosaic as M
+from parcelgrid.plans.raster_job import land_class_raster_job
+from parcelgrid.plans.vector_job import vector_tile_job
 from tests.compare import rows_of_spark
 
 
@@ -32,3 +35,25 @@ def test_vector_tile_job_indexes_the_same_tiles_as_the_package(spark, small_dir)
     written = rows_of_spark(q.write_vector_tiles(spark, small_dir).select("z", "x", "y"))
     assert job == package
     assert written == sorted((r[0], r[1], r[2]) for r in package)
+
+
+def test_a_rerun_into_the_same_folder_replaces_the_first(spark, small_dir, tmp_path):
+    layer = q.layer(spark, small_dir)
+    sheets = [r[0] for r in layer.select("sheet_id").dropna().distinct().orderBy("sheet_id").collect()]
+    # One sheet is dropped and another one's parcels move to a third.
+    changed = layer.where(F.col("sheet_id") != sheets[0]).withColumn(
+        "sheet_id", F.when(F.col("sheet_id") == sheets[1], sheets[2]).otherwise(F.col("sheet_id")))
+    for job in (land_class_raster_job, vector_tile_job):
+        again, fresh = str(tmp_path / f"again-{job.__name__}"), str(tmp_path / f"fresh-{job.__name__}")
+        first = rows_of_spark(job(layer, again))
+        second = rows_of_spark(job(changed, again))
+        assert second == rows_of_spark(job(changed, fresh)) != first
+
+
+def test_tile_sizes_are_those_of_the_stored_tiles(spark, small_dir, tmp_path):
+    report = q.tile_size_report(spark, small_dir, out_dir=str(tmp_path)).collect()
+    stored = {(r.z, r.x, r.y): len(r.data) for r in spark.read.parquet(str(tmp_path / "package" / "tiles")).collect()}
+    assert {(r.z, r.x, r.y): r.n_bytes for r in report} == stored
+    for r in report:
+        zoom = [size for (z, _, _), size in stored.items() if z == r.z]
+        assert (r.zoom_tiles, r.zoom_bytes) == (len(zoom), sum(zoom))
