@@ -12,53 +12,162 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Usual notices of common licences, each the text that names it in a file.
+# Standard notices of common licences, sentence by sentence, and the short forms in use.
 TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted", "Licensed under the BSD 3-Clause License"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "Licensed under the Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
-    "GPL-3.0": ["Licensed under the GNU General Public License, version 3"],
-    "MIT": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "AGPL-3.0": [
+        "Licensed under the GNU Affero General Public License, version 3",
+        "GNU Affero General Public License Version 3, 19 November 2007",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
+    "Apache-2.0": [
+        "Licensed under the Apache License, Version 2.0",
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    ],
+    "BSD-2-Clause": [
+        "Licensed under the BSD 2-Clause License",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
+    ],
+    "BSD-3-Clause": [
+        "Licensed under the BSD 3-Clause License",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    ],
+    "GPL-2.0": [
+        "Licensed under the GNU General Public License, version 2",
+        "GNU General Public License Version 2, June 1991",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    ],
+    "GPL-3.0": [
+        "Licensed under the GNU General Public License, version 3",
+        "GNU General Public License Version 3, 29 June 2007",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
+    "LGPL-2.1": [
+        "Licensed under the GNU Lesser General Public License, version 2.1",
+        "GNU Lesser General Public License Version 2.1, February 1999",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    ],
+    "LGPL-3.0": [
+        "Licensed under the GNU Lesser General Public License, version 3",
+        "GNU Lesser General Public License Version 3, 29 June 2007",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
+    "MIT": [
+        "Released under the MIT License",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+    ],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public",
+        "Mozilla Public License Version 2.0",
+    ],
 }
+for code, title in {
+    "BY": "Attribution", "BY-NC": "Attribution-NonCommercial", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-SA": "Attribution-ShareAlike",
+}.items():
+    TEMPLATES[f"CC-{code}-4.0"] = [
+        f"Licensed under CC {code} 4.0",
+        f"This work is licensed under the Creative Commons {title} 4.0 International License",
+        f"Creative Commons {title} 4.0 International Public License",
+    ]
+# The notices of the BSD licences begin alike; these sentences tell which it is, the last one found counts.
+BSD_CLAUSES = {"BSD-2-Clause": 1, "BSD-3-Clause": 1}
 # File names that speak for their directory and what lies below it.
 LICENSE_FILE = r"(?i)^(?:licen[cs]e|copying|notice)(?:[._-].*)?$"
-# Least cosine of a line and a template that counts as a notice.
+# Least cosine of a passage and a template that counts as a notice.
 SIMILARITY = 0.75
 WORD = r"[a-z0-9]+"
+# Words that tell versions and variants of a licence apart, each with its bit.
+VERSIONS = {"1": 1, "2": 2, "3": 4, "4": 8}
+VARIANTS = {"nc": 16, "noncommercial": 16, "nd": 32, "noderivatives": 32, "sa": 64, "sharealike": 64, "lesser": 128, "affero": 256}
+MARKS = VERSIONS | VARIANTS
+# Words in fewer than one file of so many weigh alike, which bounds the table of weights.
+RARE = 100
+# Sentence ends, but not the one in "v. 2.0", and empty lines.
+SENTENCE_END = r"\n\s*\n|(?<=[.!?][\"')]?)(?<!\bv\.)\s+"
 
 
-def template_weights() -> tuple[list[tuple[str, int, str, float]], dict[str, float], float]:
-    """Unit TF-IDF vectors of the templates, the words' weights, and that of all other words."""
-    texts = [(name, at, Counter(re.findall(WORD, text.lower()))) for name, own in TEMPLATES.items() for at, text in enumerate(own)]
-    weight = {w: math.log(1 + len(texts) / sum(w in words for _, _, words in texts)) for _, _, words in texts for w in words}
-    rows = []
-    for name, at, words in texts:
-        norm = math.sqrt(sum((n * weight[w]) ** 2 for w, n in words.items()))
-        rows += [(name, at, w, n * weight[w] / norm) for w, n in words.items()]
-    return rows, weight, math.log(1 + len(texts))
+def words_of(lowered: Column) -> Column:
+    """The words of a text in lower case, with an empty one where it begins or ends otherwise."""
+    return F.split(lowered, r"[^a-z0-9]+")
+
+
+def word_weights(texts: DataFrame, text_column: str) -> tuple[dict[str, float], float, dict[str, int]]:
+    """Inverse document frequency of the frequent words and those of the templates, that of all others, and the words' files."""
+    total = max(texts.count(), 1)
+    known = sorted({w for own in TEMPLATES.values() for text in own for w in re.findall(WORD, text.lower())})
+    words = texts.select(F.explode(F.array_distinct(words_of(F.lower(text_column)))).alias("word")).where("word != ''")
+    often = dict(words.groupBy("word").count().where((F.col("count") * RARE >= total) | F.col("word").isin(known)).collect())
+    rare = 1 + math.log(min(total, RARE))
+    return {w: min(rare, 1 + math.log(total / often.get(w, 1))) for w in {*known, *often}}, rare, often
+
+
+def template_vectors(weight: dict[str, float], often: dict[str, int]) -> tuple[list[tuple[str, int, int, str, float]], set[str]]:
+    """Unit TF-IDF vectors of the templates with their marks, and words in files of which every notice has one.
+
+    A passage without some words of a template has a cosine of at most the
+    length of what is left of it.  So the words found in the fewest files are
+    taken until the rest is too short for a notice.
+    """
+    rows, telling = [], set()
+    for name, own in TEMPLATES.items():
+        for at, text in enumerate(own):
+            words = Counter(re.findall(WORD, text.lower()))
+            norm = math.sqrt(sum((n * weight[w]) ** 2 for w, n in words.items()))
+            shares = {w: n * weight[w] / norm for w, n in words.items()}
+            marks = sum({MARKS.get(w, 0) for w in words})
+            rows += [(name, at, marks, w, share) for w, share in shares.items()]
+            left = 1.0
+            for w in sorted(shares, key=lambda w: (often.get(w, 0), -shares[w], w)):
+                if left < (SIMILARITY - 1e-6) ** 2:
+                    break
+                if w in often:
+                    telling.add(w)
+                left -= shares[w] ** 2
+    return rows, telling
+
+
+def passages(text: Column) -> Column:
+    """Lines of a text, and its sentences joined over line ends and the comment signs after them."""
+    flowing = F.regexp_replace(text, r"(?:\r\n?|\n)[^\p{Alnum}\r\n]*+", "\n")
+    return F.array_union(F.split(text, r"[\r\n]+"), F.split(flowing, SENTENCE_END))
 
 
 def notices(files: DataFrame, key: str, text_column: str) -> DataFrame:
-    """Best licence of each file by the cosine of its lines to the templates: ``key``, ``license``, ``similarity``.
+    """Best licence of each file by the cosine of its passages to the templates: ``key``, ``license``, ``similarity``.
 
-    Only lines with a word by which notices are known are taken apart.
+    A passage that names another version or variant than the template is no
+    notice of it.  One that names no version stands for the latest.
     """
-    rows, weight, other = template_weights()
+    weight, rare, often = word_weights(files, text_column)
+    rows, telling = template_vectors(weight, often)
     spark = files.sparkSession
-    templates = F.broadcast(spark.createDataFrame(rows, "license string, template int, word string, share double"))
-    weights = F.create_map(*[F.lit(x) for pair in sorted(weight.items()) for x in pair])
-    lines = files.select(key, F.posexplode(F.split(F.lower(text_column), r"[\r\n]+")).alias("line", "own"))
-    lines = lines.where(F.col("own").rlike(r"licen[cs]e|redistribution|permission|creative commons|copyright"))
+    templates = F.broadcast(spark.createDataFrame(rows, "license string, template int, marks int, word string, share double"))
+    weights = F.broadcast(spark.createDataFrame([(w, x, MARKS.get(w, 0)) for w, x in sorted(weight.items())], "word string, weight double, mark int"))
+    has_telling = rf"(?<![a-z0-9])(?:{'|'.join(sorted(telling))})(?![a-z0-9])"
+    lowered = files.select(key, F.lower(text_column).alias("text")).where(F.arrays_overlap(words_of(F.col("text")), F.array(*map(F.lit, sorted(telling))).cast("array<string>")))
+    lines = lowered.select(key, F.posexplode(passages(F.col("text"))).alias("line", "own")).where(F.col("own").rlike(has_telling))
     counted = lines.select(key, "line", F.explode(F.regexp_extract_all("own", F.lit(f"({WORD})"))).alias("word")).groupBy(key, "line", "word").agg(F.count("*").alias("n"))
-    valued = counted.withColumn("value", F.col("n") * F.coalesce(weights[F.col("word")], F.lit(other)))
-    norms = valued.groupBy(key, "line").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
-    products = valued.join(templates, "word").groupBy(key, "line", "license", "template").agg(F.sum(F.col("value") * F.col("share")).alias("product"))
+    valued = counted.join(weights, "word", "left").withColumn("value", F.col("n") * F.coalesce("weight", F.lit(rare)))
+    norms = valued.groupBy(key, "line").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"), F.bit_or(F.coalesce("mark", F.lit(0))).alias("named"))
+    products = valued.join(templates, "word").groupBy(key, "line", "license", "template", "marks").agg(F.sum(F.col("value") * F.col("share")).alias("product"))
     cosine = F.round(F.col("product") / F.col("norm"), 6)
-    close = products.join(norms, [key, "line"]).withColumn("similarity", cosine).where(F.col("similarity") >= SIMILARITY)
+    versions, variants = F.lit(sum(VERSIONS.values())), F.lit(sum(set(VARIANTS.values())))
+    named, marks = F.col("named"), F.col("marks")
+    same_version = (named.bitwiseAND(versions) == 0) | (named.bitwiseAND(marks).bitwiseAND(versions) == marks.bitwiseAND(versions))
+    agrees = same_version & (named.bitwiseAND(variants) == marks.bitwiseAND(variants))
+    close = products.join(norms, [key, "line"]).withColumn("similarity", cosine).where((F.col("similarity") >= SIMILARITY) & agrees)
     best = F.max_by(F.struct("license", "similarity"), F.struct("similarity", "license"))
-    return close.groupBy(key).agg(best.alias("best")).select(key, "best.*")
+    clause = F.lit(False)
+    for name, at in BSD_CLAUSES.items():
+        clause |= (F.col("license") == name) & (F.col("template") == at)
+    found = close.groupBy(key).agg(best.alias("best"), F.max(F.when(clause, F.col("license"))).alias("bsd"))
+    license = F.when(F.col("best.license").isin(*BSD_CLAUSES), F.coalesce("bsd", "best.license")).otherwise(F.col("best.license"))
+    return found.select(key, license.alias("license"), "best.similarity")
 
 
 def file_licenses(files: DataFrame, path_column: str = "path", text_column: str = "text") -> DataFrame:
