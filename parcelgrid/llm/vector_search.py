@@ -49,7 +49,7 @@ class ListIndex:
         return np.argsort(far, axis=1, kind="stable")[:, :count]
 
 
-def fit_index(sample: np.ndarray, reach: float, lists: int, neighbours: int, seed: int = 1) -> ListIndex:
+def fit_index(ids: np.ndarray, sample: np.ndarray, reach: float, lists: int, neighbours: int, seed: int = 1) -> ListIndex:
     """Cluster a sample into lists and find how many of them hold the neighbours."""
     rng = np.random.default_rng(seed)
     size = sample.shape[1] + 1
@@ -66,7 +66,7 @@ def fit_index(sample: np.ndarray, reach: float, lists: int, neighbours: int, see
     own = index.nearest_lists(lifted, 1)[:, 0]
     asked = rng.choice(len(sample), min(300, len(sample)), replace=False)
     products = sample[asked] @ sample.T
-    products[np.arange(len(asked)), asked] = -np.inf
+    products[ids[asked][:, None] == ids] = -np.inf
     true = np.argsort(-products, axis=1)[:, : min(neighbours, len(sample))]
     queries = np.column_stack([sample[asked], np.zeros(len(asked))])
     order = index.nearest_lists(queries, len(index.centres))
@@ -94,7 +94,8 @@ def scan(index: ListIndex, ids: np.ndarray, vectors: np.ndarray, query_ids: np.n
     for query_id, query, turned in zip(query_ids, queries, asked):
         alive = np.arange(len(ids))
         if len(ids) > first:
-            bound = np.partition(((rotated[:first] - turned) ** 2).sum(axis=1), count)[count]
+            far = np.where(ids[:first] == query_id, np.inf, ((rotated[:first] - turned) ** 2).sum(axis=1))
+            bound = np.partition(far, count)[count]
             sums = np.zeros(len(ids), np.float32)
             for seen, block in blocks:
                 sums = sums + ((block[alive] - turned[seen - block.shape[1]: seen]) ** 2).sum(axis=1)
@@ -125,7 +126,8 @@ def nearest(
     rows but those with the query's own id are candidates.  Vectors that are
     null, zero, or hold nulls or non-finite numbers take no part, nor do rows
     without an id or with fewer or more components than most.  Repeated rows
-    are found one by one.  Other columns are ignored.
+    are found one by one, but each id asks once, with the greatest of its
+    vectors in array order.  Other columns are ignored.
 
     How it scales: every row lies in one inverted list, fitted on a bounded
     sample.  Lists are dealt into blocks of about ``BLOCK_ROWS`` candidates,
@@ -140,12 +142,12 @@ def nearest(
     size = rows.agg(F.mode(F.size("vector"), True)).first()[0]
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     rows = rows.where(F.size("vector") == F.lit(size))
-    total, asking, reach = rows.agg(F.count("*"), F.count_if("asks"), F.max(norm)).first()
+    total, asking, reach = rows.agg(F.count("*"), F.approx_count_distinct(F.when(F.col("asks"), F.col("id"))), F.max(norm)).first()
     result = f"query_id long, {id_column} long, score double"
     if not total or not asking:
         return spark.createDataFrame([], f"query_id long, rank int, {id_column} long, score double")
-    sample = rows.select("vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).toPandas()["vector"]
-    index = fit_index(np.stack(sample), reach, max(1, round(math.sqrt(total))), count)
+    sample = rows.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).toPandas()
+    index = fit_index(sample["id"].to_numpy(), np.stack(sample["vector"]), reach, max(1, round(math.sqrt(total))), count)
 
     def matrix(column) -> np.ndarray:
         return column.flatten().to_numpy().reshape(len(column), -1) if isinstance(column, pa.Array) else np.stack(column)
@@ -165,7 +167,7 @@ def nearest(
                 yield batch.take(row).append_column("list", pa.array(lists.ravel(), pa.int32()))
 
     located = stored(rows.mapInArrow(listed, "id long, vector array<double>, asks boolean, list int"), "vectors")
-    asked = located.where("asks").select("id", "vector")
+    asked = located.where("asks").groupBy("id").agg(F.max("vector").alias("vector"))
     probes = asked.mapInArrow(probing, "id long, vector array<double>, list int")
     blocks = F.broadcast(located.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")))
     parts = math.ceil(asking * index.probes / len(index.centres) / BLOCK_ROWS)

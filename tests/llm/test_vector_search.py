@@ -44,6 +44,17 @@ def test_recall_and_exact_scores(spark, scaled):
     assert hits / (20 * len(truth)) >= 0.9
 
 
+def test_repeated_query_rows(spark):
+    # Equal ids ask once, and their copies take no place among the neighbours.
+    rng = np.random.default_rng(4)
+    own = [1.0, 0.0, 0.0, 0.0]
+    rows = [(0, own)] * 150 + [(0, [0.5, 0.0, 0.0, 0.0])] + [(i, [1 - i / 1000, *(rng.normal(size=3) / 100).tolist()]) for i in range(1, 200)]
+    table = spark.createDataFrame([(i, v, 1, "x") for i, v in rows], SCHEMA)
+    found = sorted((r.query_id, r["rank"], r.vec_id) for r in nearest(table, F.col("vec_id") == 0, 20).collect())
+    assert [r[:2] for r in found] == [(0, n) for n in range(1, 21)]
+    assert len({i for _, _, i in found}) == 20 and 0 not in {i for _, _, i in found}
+
+
 def test_few_rows_and_none(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0], 1, "x"), (1, [0.5, 0.5], 1, "x"), (2, [0.5, -1.0], 1, "x")], SCHEMA)
     rows = nearest(table, F.col("vec_id") % 20 == 0).collect()
