@@ -20,6 +20,7 @@ NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.
 # Elements whose content is no text of the page.
 RAW = frozenset("script style title textarea noscript template iframe svg select".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 # Elements within a line of text; all others begin and end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that a new one of their kind closes.
@@ -31,6 +32,11 @@ WORD_VECTORS = np.random.default_rng(11).normal(0, 1, (4096, WORD_SIZE)).astype(
 SAMPLE_PAGES = 200
 
 
+def closes_itself(name: str, attributes: str) -> bool:
+    """Whether a tag is a whole svg element; a slash that ends an unquoted value does not close it."""
+    return name == "svg" and attributes.endswith("/") and not re.search(r"=\s*[^\s\"]+$", QUOTED.sub('"', attributes))
+
+
 def blocks_of(page: str | None) -> list[tuple[tuple[str, ...], str, float]]:
     """Blocks in page order: path of open elements, text, and share of it within links.
 
@@ -74,6 +80,8 @@ def blocks_of(page: str | None) -> list[tuple[tuple[str, ...], str, float]]:
                 if stack[depth][0] == name:
                     del stack[depth:]
                     break
+        elif closes_itself(name, tag[3]):
+            continue
         elif name in RAW:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)

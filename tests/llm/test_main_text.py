@@ -15,6 +15,13 @@ def test_blocks_follow_markup():
     assert blocks_of(None) == blocks_of("") == blocks_of("<p> </p><script>never closed") == []
 
 
+def test_self_closed_svg_hides_nothing():
+    texts = lambda page: [text for _, text, _ in blocks_of(page)]
+    for tag in ("<svg/>", '<svg class="a=b" />', "<svg viewBox='0 0 1 1'/>", "<SVG hidden/>"):
+        assert texts(f"<p>one</p>{tag}<p>two</p><svg><text>no</text></svg><p>three</p>") == ["one", "two", "three"]
+    assert texts("<p>one</p><svg class=a/><text>no</text></svg><p>two</p><script/>no</script>") == ["one", "two"]
+
+
 def test_gradient_matches_finite_differences():
     rng = np.random.default_rng(1)
     pages = [rng.normal(size=(n, 34)).astype(np.float32) for n in (5, 1, 3)]
