@@ -124,7 +124,7 @@ def path_vector(path: tuple[str, ...]) -> np.ndarray:
 
     The page's outermost elements, which fragments lack, do not count.
     """
-    tokens = {t for element in path[-12:] for t in re.findall(r"[a-z]+[1-6]?", element)} - {"html", "body", "class", "id", "role"}
+    tokens = {t for element in path for t in re.findall(r"[a-z]+[1-6]?", element)} - {"html", "body", "class", "id", "role"}
     return sum(map(token_vector, sorted(tokens)), np.zeros(PATH_SIZE, np.float32)) / 2
 
 

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from parcelgrid.llm.main_text import BlockLabeller, blocks_of, fit_labeller, main_text
+from parcelgrid.llm.main_text import BlockLabeller, blocks_of, fit_labeller, main_text, path_vector
 
 
 def test_blocks_follow_markup():
@@ -22,6 +22,12 @@ def test_self_closed_svg_hides_nothing():
     assert texts("<p>one</p><svg class=a/><text>no</text></svg><p>two</p><script/>no</script>") == ["one", "two"]
 
 
+def test_outer_containers_count_at_any_depth():
+    deep = ("div",) * 30
+    assert (path_vector(("html", "body", "section comments", *deep)) == path_vector(("section comments", "div"))).all()
+    assert (path_vector(("section comments", *deep)) != path_vector(deep)).any()
+
+
 def test_gradient_matches_finite_differences():
     rng = np.random.default_rng(1)
     pages = [rng.normal(size=(n, 34)).astype(np.float32) for n in (5, 1, 3)]
