@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,7 +19,7 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 STOP = b"."
 FOLD = bytes(c + 32 if 65 <= c <= 90 else STOP[0] if c in PIECE_ENDS else c for c in range(256))
 # Bytes of text whose phrases one step sorts.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 # Slots of the filter that tells frequent phrases from most others: 8 MB at any size of the corpus.
 FILTER_BITS = 26
 BITMAP_SLOTS = 1 << 15
@@ -27,7 +27,7 @@ BITMAP_SLOTS = 1 << 15
 RANK_BUCKETS = 64
 
 
-def slices(texts: list[bytes], size: int = SLICE_BYTES) -> Iterator[bytes]:
+def slices(texts: Iterable[bytes], size: int = SLICE_BYTES) -> Iterator[bytes]:
     """The folded texts in slices of about ``size`` bytes, cut only where a piece ends."""
     held, total = [], 0
     for text in texts:
@@ -170,8 +170,8 @@ def phrase_counts(texts: DataFrame, words: int, shorter: DataFrame | None) -> Da
         for batch in batches:
             languages = batch.column("lang")
             for language in pc.unique(languages).to_pylist():
-                own = batch.filter(pc.equal(languages, language)).column("text").cast(pa.binary()).to_pylist()
-                for text in slices(own):
+                own = batch.column("text").filter(pc.equal(languages, language)).cast(pa.binary())
+                for text in slices(value.as_py() for value in own):
                     codes, names = encoded_words(text)
                     starts = starts_of(language, codes, names)
                     if not len(starts):
