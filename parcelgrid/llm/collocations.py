@@ -19,7 +19,7 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 STOP = b"."
 FOLD = bytes(c + 32 if 65 <= c <= 90 else STOP[0] if c in PIECE_ENDS else c for c in range(256))
 # Bytes of text whose phrases one step sorts.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 # Slots of the filter that tells frequent phrases from most others: 8 MB at any size of the corpus.
 FILTER_BITS = 26
 BITMAP_SLOTS = 1 << 15
