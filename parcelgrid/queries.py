@@ -355,8 +355,7 @@ def assign_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tile_index(spark: SparkSession, tables_dir: str, max_vertices: int = 10000) -> DataFrame:
     """Indexed tile tree: tiles split while their vertex load exceeds the limit."""
-    return TL.tile_index(assigned_tiles(spark, tables_dir), max_vertices).select(
-        "z", "x", "y", "load", "n_features", "is_leaf")
+    return TL.index_features(TL.with_bbox(usable(spark, tables_dir)), max_vertices)[0]
 
 
 def tile_counts_by_zoom(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -516,9 +515,11 @@ def tile_size_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Stored bytes of every tile of the written tile set, and of its zoom."""
     import os
 
+    from parcelgrid.plans.vector_job import stored_tiles
+
     out = _job(spark, "tile-sizes", out_dir)
     build_vector_tile_package(spark, tables_dir, out_dir=out)
-    return TL.tile_sizes(spark.read.parquet(os.path.join(out, "package", "tiles")))
+    return TL.tile_sizes(stored_tiles(spark, os.path.join(out, "package")))
 
 
 def vector_tile_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -528,27 +529,38 @@ def vector_tile_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return job(layer(spark, tables_dir), _job(spark, "vector-job", out_dir))
 
 
+def refresh_vector_tiles(spark: SparkSession, tables_dir: str, since: str = "2026-03-01 00:00:00",
+                         max_vertices: int = 10000, out_dir: str | None = None) -> DataFrame:
+    """Tiles that deliveries after ``since`` (UTC) changed, once the stored tile set is brought up to date.
+
+    The tile set of the earlier deliveries is built first, so that there is one to refresh.
+    """
+    from parcelgrid.plans import vector_job
+
+    out, lay = _job(spark, "refreshed-tiles", out_dir), layer(spark, tables_dir)
+    before = lay.where(F.col("loaded_at") <= F.lit(f"{since}+00:00").cast("timestamp"))
+    vector_job.vector_tile_job(before, out, max_vertices)
+    return vector_job.refresh_vector_tiles(lay, out, max_vertices)
+
+
+def _indexed(spark: SparkSession, tables_dir: str, max_vertices: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Usable parcels with their rings' nesting depths, their tile index, and their tiles."""
+    features = _depths(usable(spark, tables_dir).select("bsm", "value", "rings"))
+    return features, *TL.index_features(TL.with_bbox(features), max_vertices)
+
+
 def clip_to_tiles(spark: SparkSession, tables_dir: str, max_vertices: int = 10000) -> DataFrame:
     """Each usable parcel clipped, simplified and quantised to its indexed tiles."""
-    use = usable(spark, tables_dir)
-    feats = TL.with_bbox(_depths(use.select("bsm", "value", "rings")))
-    index, pairs = TL.index_features(feats, max_vertices)
-    assigned = pairs.join(index.select("z", "x", "y", "is_leaf"), ["z", "x", "y"]).join(
-        feats.select("bsm", "value", "rings", "depths"), "bsm")
-    return TL.clip_to_tiles(assigned)
+    features, _, pairs = _indexed(spark, tables_dir, max_vertices)
+    return TL.clip_to_tiles(features, pairs)
 
 
 def write_vector_tiles(spark: SparkSession, tables_dir: str, max_vertices: int = 10000, out_dir: str | None = None) -> DataFrame:
     """Encode every indexed tile as a vector tile and write the set; one row per tile."""
     import os
 
-    use = usable(spark, tables_dir)
-    feats = TL.with_bbox(_depths(use.select("bsm", "value", "rings")))
-    index, pairs = TL.index_features(feats, max_vertices)
-    assigned = pairs.join(index.select("z", "x", "y", "is_leaf"), ["z", "x", "y"]).join(
-        feats.select("bsm", "value", "rings", "depths"), "bsm")
-    tiles = TL.encode_tiles(TL.clip_to_tiles(assigned), index)
+    features, index, pairs = _indexed(spark, tables_dir, max_vertices)
     out = os.path.join(_job(spark, "vector-tiles", out_dir), "tiles")
-    tiles.write.mode("overwrite").partitionBy("z").parquet(out)
+    TL.encode_tiles(features, index, pairs).write.mode("overwrite").partitionBy("z").parquet(out)
     written = spark.read.parquet(out)
     return written.select(F.col("z").cast("int"), "x", "y", "n_features", F.length("data").alias("n_bytes"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parcelgrid import queries as q
 from parcelgrid.operators import mosaic as M
 from parcelgrid.plans.raster_job import land_class_raster_job
-from parcelgrid.plans.vector_job import vector_tile_job
+from parcelgrid.plans.vector_job import refresh_vector_tiles, stored_tiles, vector_tile_job
 from tests.compare import rows_of_spark
 
 
@@ -57,3 +57,24 @@ def test_tile_sizes_are_those_of_the_stored_tiles(spark, small_dir, tmp_path):
     for r in report:
         zoom = [size for (z, _, _), size in stored.items() if z == r.z]
         assert (r.zoom_tiles, r.zoom_bytes) == (len(zoom), sum(zoom))
+
+
+def test_refreshed_tiles_equal_a_full_build(spark, small_dir, tmp_path):
+    since, limit = "2026-03-01 00:00:00", 1000
+    changed = rows_of_spark(q.refresh_vector_tiles(spark, small_dir, since, limit, str(tmp_path / "kept")))
+    layer = q.layer(spark, small_dir)
+    vector_tile_job(layer, str(tmp_path / "full"), limit)
+    vector_tile_job(layer.where(F.col("loaded_at") <= F.lit(since).cast("timestamp")), str(tmp_path / "old"), limit)
+    sets = {name: {tuple(r[:3]): r for r in rows_of_spark(stored_tiles(spark, str(tmp_path / name / "package")))} for name in ("kept", "full", "old")}
+    assert sets["kept"] == sets["full"]
+    status = {tuple(r[:3]): r[3] for r in changed}
+    for key in sets["old"].keys() | sets["full"].keys():
+        if key not in sets["old"] or key not in sets["full"]:
+            assert status[key] == ("added" if key in sets["full"] else "removed")
+        elif sets["old"][key] != sets["full"][key]:
+            assert status[key] == "changed"
+    assert len(set(status.values())) > 1 and len(status) < len(sets["full"].keys() | sets["old"].keys())
+    # Only added and changed tiles were written again, and a second refresh finds nothing to do.
+    tiles = spark.read.parquet(str(tmp_path / "kept" / "package" / "tiles"))
+    assert tiles.where("version = 1").count() == sum(s != "removed" for s in status.values())
+    assert refresh_vector_tiles(layer, str(tmp_path / "kept"), limit).count() == 0
