@@ -18,7 +18,7 @@ from parcelgrid.config import GRID, MAX_LEVEL, Grid
 from parcelgrid.operators import files as FL
 from parcelgrid.operators import layer as L
 from parcelgrid.operators import mosaic as M
-from parcelgrid.operators.rasterize import rasterize
+from parcelgrid.operators.rasterize import partition_spans, polygon_spans, rasterize, span_cells
 from parcelgrid.sources import geotiff, shapefile
 
 
@@ -165,3 +165,37 @@ def land_class_raster_job(layer: DataFrame, out_dir: str, grid: Grid = GRID) ->
     loaded = geotiff.read_rasters(spark, folder, grid).where(F.col("level") == 0)
     build_mosaic(registered_from_files(files), loaded.drop("level"), os.path.join(out_dir, "mosaic"), grid)
     return merge_mosaic(spark, os.path.join(out_dir, "mosaic"), os.path.join(out_dir, "publish"), grid)
+
+
+def versions_at(layer: DataFrame, dates: dict[str, str]) -> DataFrame:
+    """The record of each parcel that is current at each of some dates, once for all dates it holds at.
+
+    ``dates`` maps the names of boolean columns, which tell the dates apart, to
+    times in UTC.  One pass over the layer finds the records of all dates.
+    """
+    record = F.struct(*layer.columns)
+    edited = {name: F.when(F.col("updated_at") <= F.lit(f"{date}+00:00").cast("timestamp"), F.col("updated_at")) for name, date in dates.items()}
+    latest = layer.groupBy("bsm").agg(*[F.max_by(record, at).alias(name) for name, at in edited.items()])
+    marks = lambda own: [F.coalesce(F.col(name)["updated_at"] == F.col(own)["updated_at"], F.lit(False)).alias(name) for name in dates]
+    each = F.array(*[F.struct(F.col(own).alias("record"), *marks(own)) for own in dates])
+    # A record that holds at several dates comes up for each of them; the first is kept.
+    names = list(dates)
+    first = F.filter(each, lambda r, i: r["record"].isNotNull() & (F.array_position(F.array(*[r[n] for n in names]), True) == i + 1))
+    return latest.select(F.explode(first).alias("r")).select("r.record.*", *[f"r.{n}" for n in names])
+
+
+def land_change_job(layer: DataFrame, old_date: str, new_date: str, out_dir: str, grid: Grid = GRID) -> DataFrame:
+    """Cells per land class at an old and at a new date: ``old_value, new_value, n_cells``.
+
+    Parcels that did not change are rasterized once, and one pass over the
+    covered cells settles who wins them at either date.  The cells that differ
+    are stored as the table ``change_raster`` with both values; a value is null
+    where nothing covers the cell at that date.  A rerun replaces it.
+    """
+    usable = L.usable_parcels(versions_at(layer.select("bsm", "dlbm", "updated_at", "geometry"), {"in_old": old_date, "in_new": new_date}))
+    cells = span_cells(partition_spans(polygon_spans(usable, ["bsm", "value", "in_old", "in_new"], grid)))
+    winner = lambda date: F.max_by("value", F.when(F.col(date), F.col("bsm"))).cast("int")
+    settled = cells.groupBy("row", "blk", "col").agg(winner("in_old").alias("old_value"), winner("in_new").alias("new_value"))
+    compared = _save(settled.drop("blk"), os.path.join(out_dir, "compared_rasters"))
+    _save(compared.where(~F.col("old_value").eqNullSafe(F.col("new_value"))), os.path.join(out_dir, "change_raster"))
+    return compared.groupBy("old_value", "new_value").agg(F.count("*").alias("n_cells"))

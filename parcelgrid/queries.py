@@ -543,6 +543,38 @@ def refresh_vector_tiles(spark: SparkSession, tables_dir: str, since: str = "202
     return vector_job.refresh_vector_tiles(lay, out, max_vertices)
 
 
+def land_patches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected patches of one land class in the flattened mosaic."""
+    from parcelgrid.operators.patches import land_patches as patches
+
+    return patches(flat_cells(spark, tables_dir))
+
+
+def build_image_tiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Coloured image tiles of the flattened mosaic for zooms 0 to 13, written as PNG files."""
+    from parcelgrid.plans.image_job import image_tile_job
+
+    classes = read_table(spark, tables_dir, "land_classes")
+    return image_tile_job(flat_cells(spark, tables_dir), classes, _job(spark, "image-tiles", out_dir)).drop("path")
+
+
+def repair_geometry(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Usable parcels with mended rings, written as a table of their own."""
+    import os
+
+    from parcelgrid.plans.raster_job import _save
+
+    return _save(Q.repaired_parcels(usable(spark, tables_dir)), os.path.join(_job(spark, "repaired", out_dir), "repaired_parcels"))
+
+
+def land_change_raster_job(spark: SparkSession, tables_dir: str, old_date: str = "2025-01-01 00:00:00",
+                           new_date: str = "2026-01-01 00:00:00", out_dir: str | None = None) -> DataFrame:
+    """Cells per old and new land class between two dates, with a raster of the changed cells."""
+    from parcelgrid.plans.raster_job import land_change_job
+
+    return land_change_job(layer(spark, tables_dir), old_date, new_date, _job(spark, "land-change", out_dir))
+
+
 def _indexed(spark: SparkSession, tables_dir: str, max_vertices: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Usable parcels with their rings' nesting depths, their tile index, and their tiles."""
     features = _depths(usable(spark, tables_dir).select("bsm", "value", "rings"))
