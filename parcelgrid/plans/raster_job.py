@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,19 +32,22 @@ def _save(df: DataFrame, path: str, partition_by: list[str] | None = None) -> Da
     return df.sparkSession.read.parquet(path)
 
 
-def export_shards(layer: DataFrame, out_dir: str, extent=None) -> DataFrame:
-    """Export the current layer to one shapefile shard per map sheet.
+def export_shards(layer: DataFrame, out_dir: str, extent=None) -> str:
+    """Export the current layer to one shapefile shard per map sheet; returns their folder.
 
-    Unusable parcels are written to ``quarantine`` with their reason instead of
-    stopping the export.  Returns the exported records, read back from the
-    shards.
+    The current parcels are stored as ``current_parcels``, and those that are
+    unusable as ``quarantine`` with their reason instead of stopping the
+    export.  Each run has a shard folder of its own, so a map tool that opens it
+    sees no sheet of an earlier run; ``shard_sets`` lists those of the last one.
     """
-    current = L.current_versions(layer)
+    spark = layer.sparkSession
+    current = _save(L.current_versions(layer), os.path.join(out_dir, "current_parcels"))
     _save(L.quarantine(current), os.path.join(out_dir, "quarantine"))
-    records = L.export_records(current, extent)
-    shards = os.path.join(out_dir, "shards")
-    shapefile.write_shards(records, shards, shard_by="sheet_id", srid=GRID.srid)
-    return shapefile.read_shards(layer.sparkSession, shards)
+    folder = new_run(os.path.join(out_dir, "shards"))
+    sets = shapefile.write_shards(L.export_records(current, extent), folder, shard_by="sheet_id", srid=GRID.srid)
+    rows = [(folder, s["shard"], s["n_records"]) for s in sets]
+    _save(spark.createDataFrame(rows, "folder string, shard string, n_records long"), os.path.join(out_dir, "shard_sets"))
+    return folder
 
 
 def rasterize_shards(spark: SparkSession, shards_dir: str, grid: Grid = GRID) -> DataFrame:
@@ -102,7 +106,7 @@ def build_mosaic(registered: DataFrame, cells: DataFrame, out_dir: str, grid: Gr
     ``registered`` lists ``path, scan_no, raster_id``; ``cells`` holds the
     cells of every raster id.  Writes the source cells, per-raster pyramids,
     overviews of the flattened mosaic, cell-size ranges, the boundary, exact
-    and estimated statistics and the catalog; returns the catalog (one row per
+    statistics and the catalog; returns the catalog (one row per
     registered path; rasters without cells have ``n_cells = 0``).
     """
     ids = registered.where(F.col("raster_id").isNotNull()).select("raster_id").distinct()
@@ -124,9 +128,7 @@ def build_mosaic(registered: DataFrame, cells: DataFrame, out_dir: str, grid: Gr
     _save(M.cell_size_ranges(fp, grid, max_level), os.path.join(out_dir, "cell_size_ranges"))
     _save(M.boundary(fp), os.path.join(out_dir, "boundary"))
     _save(M.pyramids(mosaic_cells, max_level), os.path.join(out_dir, "pyramids"), ["level"])
-    flat = M.flatten(mosaic_cells)
-    _save(M.overviews(flat, max_level), os.path.join(out_dir, "overviews"), ["level"])
-    _save(M.estimate_statistics(flat), os.path.join(out_dir, "estimated_statistics"))
+    _save(M.overviews(M.flatten(mosaic_cells), max_level), os.path.join(out_dir, "overviews"), ["level"])
     return catalog
 
 
@@ -157,8 +159,8 @@ def registered_from_files(files: DataFrame) -> DataFrame:
 def land_class_raster_job(layer: DataFrame, out_dir: str, grid: Grid = GRID) -> DataFrame:
     """The whole raster path from the parcel layer to the attribute table."""
     spark = layer.sparkSession
-    export_shards(layer, out_dir)
-    cells = _save(rasterize_shards(spark, os.path.join(out_dir, "shards"), grid)
+    shards = export_shards(layer, out_dir)
+    cells = _save(rasterize_shards(spark, shards, grid)
                   .select("raster_id", "row", "col", "value"), os.path.join(out_dir, "sheet_cells"))
     folder, files = write_sheet_rasters(cells, os.path.join(out_dir, "rasters"), grid)
     # The mosaic loads the raster files themselves, as a mosaic of a raster folder does.
@@ -199,3 +201,36 @@ def land_change_job(layer: DataFrame, old_date: str, new_date: str, out_dir: str
     compared = _save(settled.drop("blk"), os.path.join(out_dir, "compared_rasters"))
     _save(compared.where(~F.col("old_value").eqNullSafe(F.col("new_value"))), os.path.join(out_dir, "change_raster"))
     return compared.groupBy("old_value", "new_value").agg(F.count("*").alias("n_cells"))
+
+
+def publish_land_mosaic(layer: DataFrame, workspace: str, stage_dir: str, grid: Grid = GRID, max_level: int = MAX_LEVEL) -> DataFrame:
+    """Store all results of the raster path in a workspace; returns ``dataset, n_rows`` as read back.
+
+    Each dataset is the Parquet table ``<workspace>/<dataset>.parquet`` and
+    replaces that of an earlier run; nothing else in the workspace is touched.
+    All results are first made below ``stage_dir``, so a run that fails on the
+    way leaves the earlier ones whole.
+    """
+    spark = layer.sparkSession
+    staged = lambda df, name: _save(df, os.path.join(stage_dir, "results", name))
+    records = shapefile.read_shards(spark, export_shards(layer, stage_dir)).select("sheet_id", "bsm", "updated_at", "value", "polygons")
+    results = {
+        "quarantine": spark.read.parquet(os.path.join(stage_dir, "quarantine")),
+        "shards": staged(records, "shards"),
+    }
+    features = results["shards"].select("sheet_id", "bsm", "value", F.flatten("polygons").alias("rings"))
+    cells = staged(rasterize(features, grid, by="sheet_id", holes="fill").select("raster_id", "row", "col", "value"), "rasters")
+    flat = staged(M.flatten(cells).select("raster_id", "row", "col", "value"), "flattened")
+    catalog = staged(M.catalog(cells, grid), "catalog")
+    results |= {"rasters": cells, "flattened": flat, "catalog": catalog} | {name: staged(df, name) for name, df in {
+        "cell_sizes": M.cell_size_ranges(catalog, grid, max_level),
+        "boundary": M.boundary(catalog),
+        "pyramids": M.pyramids(cells, max_level),
+        "overviews": M.overviews(flat, max_level),
+        "statistics": M.statistics(cells),
+        "mosaic_statistics": M.estimate_statistics(features, grid, by="sheet_id", holes="fill"),
+        "attributes": M.attribute_table(flat),
+    }.items()}
+    counts = [_save(df, os.path.join(workspace, f"{name}.parquet")).agg(F.lit(name).alias("dataset"), F.count("*").alias("n_rows"))
+              for name, df in results.items()]
+    return reduce(DataFrame.union, counts)

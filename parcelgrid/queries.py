@@ -70,6 +70,22 @@ def flat_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.flatten(sheet_cells(spark, tables_dir))
 
 
+def _job(spark: SparkSession, name: str, out_dir: str | None) -> str:
+    """The folder a job writes to: the caller's, or a fresh one in the shared folder."""
+    from parcelgrid.config import job_dir
+
+    return out_dir or job_dir(spark, name)
+
+
+def _stored(result: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """Write a result as the table ``name``, replacing an earlier one, and read it back."""
+    import os
+
+    from parcelgrid.plans.raster_job import _save
+
+    return _save(result, os.path.join(_job(result.sparkSession, name, out_dir), name))
+
+
 def geometry_stats_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.geometry_stats(usable(spark, tables_dir))
 
@@ -88,9 +104,9 @@ def mosaic_catalog_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- layer
 
-def current_parcels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current version of each parcel: latest edit, copies collapsed."""
-    return current(spark, tables_dir)
+def current_parcels(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The current version of each parcel: latest edit, copies collapsed; stored as a table."""
+    return _stored(current(spark, tables_dir), "current_parcels", out_dir)
 
 
 def read_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,9 +139,9 @@ def class_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.class_codes(layer(spark, tables_dir))
 
 
-def quarantine_bad_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current parcels set aside because their label is not an integer."""
-    return Q.bad_labels(current(spark, tables_dir))
+def quarantine_bad_labels(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current parcels set aside because their label is not an integer; stored as a table."""
+    return _stored(Q.bad_labels(current(spark, tables_dir)), "quarantine_bad_labels", out_dir)
 
 
 def label_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,9 +149,9 @@ def label_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.label_profile(layer(spark, tables_dir), read_table(spark, tables_dir, "land_classes"))
 
 
-def validate_geometry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current parcels with at least one geometry problem flagged."""
-    return Q.geometry_flags(current(spark, tables_dir, ("bsm", "updated_at", "geometry")))
+def validate_geometry(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current parcels with at least one geometry problem flagged; stored as a table."""
+    return _stored(Q.geometry_flags(current(spark, tables_dir, ("bsm", "updated_at", "geometry"))), "validate_geometry", out_dir)
 
 
 def orphan_unit_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,19 +267,19 @@ def flatten_mosaic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flat_cells(spark, tables_dir).select("raster_id", "row", "col", "value")
 
 
-def mosaic_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One catalog entry per sheet raster with footprint and cell count."""
-    return mosaic_catalog_table(spark, tables_dir)
+def mosaic_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One catalog entry per sheet raster with footprint and cell count; stored as a table."""
+    return _stored(mosaic_catalog_table(spark, tables_dir), "mosaic_catalog", out_dir)
 
 
-def build_pyramids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Levels 1..3 of each sheet raster by majority of values."""
-    return M.pyramids(sheet_cells(spark, tables_dir), MAX_LEVEL)
+def build_pyramids(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Levels 1..3 of each sheet raster by majority of values; stored as a table."""
+    return _stored(M.pyramids(sheet_cells(spark, tables_dir), MAX_LEVEL), "build_pyramids", out_dir)
 
 
-def build_overviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Levels 1..3 of the flattened mosaic by majority of values."""
-    return M.overviews(flat_cells(spark, tables_dir), MAX_LEVEL)
+def build_overviews(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Levels 1..3 of the flattened mosaic by majority of values; stored as a table."""
+    return _stored(M.overviews(flat_cells(spark, tables_dir), MAX_LEVEL), "build_overviews", out_dir)
 
 
 def cell_size_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -271,9 +287,9 @@ def cell_size_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.cell_size_ranges(mosaic_catalog_table(spark, tables_dir))
 
 
-def mosaic_boundary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Union of raster footprints as runs of columns per grid row."""
-    return M.boundary(mosaic_catalog_table(spark, tables_dir))
+def mosaic_boundary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Union of raster footprints as runs of columns per grid row; stored as a table."""
+    return _stored(M.boundary(mosaic_catalog_table(spark, tables_dir)), "mosaic_boundary", out_dir)
 
 
 def raster_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,13 +298,13 @@ def raster_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def estimate_mosaic_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quick statistics of the flattened mosaic from a regular sample."""
-    return M.estimate_statistics(flat_cells(spark, tables_dir))
+    """Quick statistics of the flattened mosaic: exact cell count, values from a sample of grid rows."""
+    return M.estimate_statistics(usable(spark, tables_dir, ("sheet_id",)), by="sheet_id")
 
 
-def raster_attribute_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cells per value of the flattened raster."""
-    return M.attribute_table(flat_cells(spark, tables_dir))
+def raster_attribute_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cells per value of the flattened raster; stored as a table."""
+    return _stored(M.attribute_table(flat_cells(spark, tables_dir)), "raster_attribute_table", out_dir)
 
 
 def overview_attribute_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -386,19 +402,13 @@ def tile_clipped_area(spark: SparkSession, tables_dir: str, zoom: int = 16) -> D
 
 # ---------------------------------------------------------------- jobs writing files
 
-def _job(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    """The folder a job writes to: the caller's, or a fresh one in the shared folder."""
-    from parcelgrid.config import job_dir
-
-    return out_dir or job_dir(spark, name)
-
-
 def export_parcel_shards(spark: SparkSession, tables_dir: str, extent=None, out_dir: str | None = None) -> DataFrame:
     """Export usable current parcels to one shapefile shard per map sheet; returns the records."""
     from parcelgrid.plans.raster_job import export_shards
+    from parcelgrid.sources.shapefile import read_shards
 
-    back = export_shards(layer(spark, tables_dir), _job(spark, "export", out_dir), extent)
-    return back.select("sheet_id", "bsm", "updated_at", "value", "polygons")
+    shards = export_shards(layer(spark, tables_dir), _job(spark, "export", out_dir), extent)
+    return read_shards(spark, shards).select("sheet_id", "bsm", "updated_at", "value", "polygons")
 
 
 def raster_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -430,8 +440,8 @@ def rasterize_shards(spark: SparkSession, tables_dir: str, out_dir: str | None =
     from parcelgrid.plans.raster_job import write_sheet_rasters
 
     out = _job(spark, "shard-rasters", out_dir)
-    export_shards(layer(spark, tables_dir), out)
-    cells = _save(burn_shards(spark, os.path.join(out, "shards")).select("raster_id", "row", "col", "value"),
+    shards = export_shards(layer(spark, tables_dir), out)
+    cells = _save(burn_shards(spark, shards).select("raster_id", "row", "col", "value"),
                   os.path.join(out, "sheet_cells"))
     write_sheet_rasters(cells, os.path.join(out, "rasters"))
     return cells
@@ -444,8 +454,8 @@ def _mosaic(spark: SparkSession, tables_dir: str, out_dir: str | None = None):
     from parcelgrid.plans.raster_job import rasterize_shards as burn_shards, registered_from_listings
 
     out = _job(spark, "mosaic", out_dir)
-    export_shards(layer(spark, tables_dir), out)
-    cells = _save(burn_shards(spark, os.path.join(out, "shards")).select("raster_id", "row", "col", "value"),
+    shards = export_shards(layer(spark, tables_dir), out)
+    cells = _save(burn_shards(spark, shards).select("raster_id", "row", "col", "value"),
                   os.path.join(out, "sheet_cells"))
     registered = registered_from_listings(read_table(spark, tables_dir, "folder_listings"))
     catalog = build_mosaic(registered, cells, os.path.join(out, "mosaic"))
@@ -474,6 +484,17 @@ def land_class_raster_job(spark: SparkSession, tables_dir: str, out_dir: str | N
     return job(layer(spark, tables_dir), _job(spark, "raster-job", out_dir))
 
 
+def publish_land_mosaic(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """All results of the raster path, stored in a workspace: rows of each dataset."""
+    import os
+
+    from parcelgrid.config import job_dir
+    from parcelgrid.plans.raster_job import publish_land_mosaic as publish
+
+    stage = job_dir(spark, "land-mosaic")
+    return publish(layer(spark, tables_dir), workspace or os.path.join(stage, "workspace"), stage)
+
+
 def write_rasters(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each sheet raster and its pyramid levels as GeoTIFF blocks; list the files."""
     from parcelgrid.plans.raster_job import new_run
@@ -493,8 +514,7 @@ def merge_parcel_shards(spark: SparkSession, tables_dir: str, out_dir: str | Non
     from parcelgrid.plans.vector_job import merge_shards
 
     out = _job(spark, "merge", out_dir)
-    export_shards(layer(spark, tables_dir), out)
-    merged = merge_shards(spark, os.path.join(out, "shards"), os.path.join(out, "merged"))
+    merged = merge_shards(spark, export_shards(layer(spark, tables_dir), out), os.path.join(out, "merged"))
     return merged.select("bsm", "updated_at", "value", "polygons")
 
 
@@ -506,8 +526,7 @@ def build_vector_tile_package(spark: SparkSession, tables_dir: str, max_vertices
     from parcelgrid.plans.vector_job import merge_shards, tile_package
 
     out = _job(spark, "tile-package", out_dir)
-    export_shards(layer(spark, tables_dir), out)
-    merged = merge_shards(spark, os.path.join(out, "shards"), os.path.join(out, "merged"))
+    merged = merge_shards(spark, export_shards(layer(spark, tables_dir), out), os.path.join(out, "merged"))
     return tile_package(merged, os.path.join(out, "package"), max_vertices)
 
 
@@ -560,11 +579,7 @@ def build_image_tiles(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def repair_geometry(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Usable parcels with mended rings, written as a table of their own."""
-    import os
-
-    from parcelgrid.plans.raster_job import _save
-
-    return _save(Q.repaired_parcels(usable(spark, tables_dir)), os.path.join(_job(spark, "repaired", out_dir), "repaired_parcels"))
+    return _stored(Q.repaired_parcels(usable(spark, tables_dir)), "repair_geometry", out_dir)
 
 
 def land_change_raster_job(spark: SparkSession, tables_dir: str, old_date: str = "2025-01-01 00:00:00",

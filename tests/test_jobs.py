@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelgrid import queries as q
 from parcelgrid.operators import mosaic as M
-from parcelgrid.plans.raster_job import land_class_raster_job
+from parcelgrid.plans.raster_job import land_class_raster_job, publish_land_mosaic
 from parcelgrid.plans.vector_job import refresh_vector_tiles, stored_tiles, vector_tile_job
 from tests.compare import rows_of_spark
 
@@ -60,9 +60,10 @@ def test_tile_sizes_are_those_of_the_stored_tiles(spark, small_dir, tmp_path):
 
 
 def test_refreshed_tiles_equal_a_full_build(spark, small_dir, tmp_path):
-    since, limit = "2026-03-01 00:00:00", 1000
+    layer, limit = q.layer(spark, small_dir), 1000
+    # All but the last few deliveries, so that some tiles change and others do not.
+    since = str(layer.select("loaded_at").orderBy(F.desc("loaded_at")).collect()[12][0])
     changed = rows_of_spark(q.refresh_vector_tiles(spark, small_dir, since, limit, str(tmp_path / "kept")))
-    layer = q.layer(spark, small_dir)
     vector_tile_job(layer, str(tmp_path / "full"), limit)
     vector_tile_job(layer.where(F.col("loaded_at") <= F.lit(since).cast("timestamp")), str(tmp_path / "old"), limit)
     sets = {name: {tuple(r[:3]): r for r in rows_of_spark(stored_tiles(spark, str(tmp_path / name / "package")))} for name in ("kept", "full", "old")}
@@ -73,8 +74,40 @@ def test_refreshed_tiles_equal_a_full_build(spark, small_dir, tmp_path):
             assert status[key] == ("added" if key in sets["full"] else "removed")
         elif sets["old"][key] != sets["full"][key]:
             assert status[key] == "changed"
-    assert len(set(status.values())) > 1 and len(status) < len(sets["full"].keys() | sets["old"].keys())
+    assert 0 < len(status) < len(sets["full"])
     # Only added and changed tiles were written again, and a second refresh finds nothing to do.
     tiles = spark.read.parquet(str(tmp_path / "kept" / "package" / "tiles"))
     assert tiles.where("version = 1").count() == sum(s != "removed" for s in status.values())
     assert refresh_vector_tiles(layer, str(tmp_path / "kept"), limit).count() == 0
+
+
+def test_published_workspace_holds_only_the_last_run(spark, small_dir, tmp_path):
+    layer = q.layer(spark, small_dir)
+    (tmp_path / "workspace").mkdir()
+    (tmp_path / "workspace" / "notes.txt").write_text("kept")
+    publish = lambda lay, stage: {r.dataset: r.n_rows for r in publish_land_mosaic(lay, str(tmp_path / "workspace"), str(tmp_path / stage)).collect()}
+    first = publish(layer, "first")
+    sheets = [r[0] for r in layer.select("sheet_id").distinct().orderBy("sheet_id").collect()]
+    second = publish(layer.where(F.col("sheet_id") != sheets[0]), "second")
+    table = lambda name: spark.read.parquet(str(tmp_path / "workspace" / f"{name}.parquet"))
+    assert {name: table(name).count() for name in second} == second and len(second) == 12
+    assert second["catalog"] == first["catalog"] - 1 and table("shards").where(F.col("sheet_id") == sheets[0]).count() == 0
+    assert (tmp_path / "workspace" / "notes.txt").read_text() == "kept"
+    assert rows_of_spark(table("attributes")) == rows_of_spark(M.attribute_table(M.flatten(table("rasters"))))
+
+
+@pytest.mark.parametrize("sample_rows", [300, 2000])
+def test_estimated_statistics_stay_within_their_error(spark, tables_dir, sample_rows):
+    exact = q.flat_cells(spark, tables_dir).agg(F.count("*"), F.min("value"), F.max("value"), F.avg("value"), F.stddev_pop("value")).first()
+    found = M.estimate_statistics(q.usable(spark, tables_dir, ("sheet_id",)), sample_rows=sample_rows).first()
+    assert found.n_cells == exact[0] and exact[1] <= found.min_value <= found.max_value <= exact[2]
+    assert found.mean_value == pytest.approx(exact[3], rel=0.02) and found.std_value == pytest.approx(exact[4], rel=0.02)
+
+
+@pytest.mark.parametrize("name", [
+    "current_parcels", "quarantine_bad_labels", "validate_geometry", "mosaic_catalog", "mosaic_boundary",
+    "build_pyramids", "build_overviews", "raster_attribute_table"])
+def test_reports_are_stored_once(spark, small_dir, tmp_path, name):
+    for _ in range(2):
+        found = rows_of_spark(getattr(q, name)(spark, small_dir, out_dir=str(tmp_path)))
+    assert rows_of_spark(spark.read.parquet(str(tmp_path / name))) == found != []
