@@ -5,14 +5,16 @@ from __future__ import annotations
 import base64
 import math
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelgrid.config import ship_package
@@ -21,12 +23,15 @@ from parcelgrid.llm.common import read_table, stored
 # The split pattern of the byte-level vocabulary: merges never cross its matches.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+# White space longer than the split pattern can take, up to the place where that pattern would end it:
+# the last character of a run belongs to the word after it.
+LONG_SPACE = re.compile(r"([^\S\x1c-\x1f]{50000,})(?=[^\S\x1c-\x1f]|<\|endoftext\|>|\Z)")
 # Pieces packed together by one task: enough to leave hardly any gaps.
 SHARD_PIECES = 50_000
 
 
 @cache
-def tokenizer(ranks_file: str) -> tiktoken.Encoding:
+def tokenizer(ranks_file: str, split: str = SPLIT) -> tiktoken.Encoding:
     """The byte-level tokenizer of a file of ranked tokens.
 
     Its ids are those of the vocabulary's other file formats.  The end-of-text
@@ -34,7 +39,18 @@ def tokenizer(ranks_file: str) -> tiktoken.Encoding:
     """
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+    return tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+
+
+def token_ids(ranks_file: str, text: str) -> np.ndarray:
+    """Ids of a text of any length and content, as unsigned 32-bit numbers."""
+    encoding = tokenizer(ranks_file)
+    parts = LONG_SPACE.split(text)
+    ids = [encoding.encode_to_numpy(part, allowed_special="all") for part in parts[::2]]
+    if len(ids) == 1:
+        return ids[0].astype("<u4")
+    spaces = [tokenizer(ranks_file, r"\s+").encode_to_numpy(part) for part in parts[1::2]]
+    return np.concatenate([own for pair in zip(ids, spaces) for own in pair] + ids[-1:]).astype("<u4")
 
 
 def pieces_of(length: int, capacity: int) -> Iterator[tuple[int, int]]:
@@ -95,22 +111,22 @@ def tokenized_pieces(
     """Documents as token pieces of at most ``capacity`` tokens, end token included.
 
     Columns: the id, ``piece``, ``start``, ``length``, ``ids_crc32`` and, with
-    ``with_ids``, ``ids`` (the tokens as little-endian 32-bit integers).
+    ``with_ids``, ``ids`` (the tokens as little-endian integers of 16 bits
+    each, or of 32 in a piece with an id that needs them; see ``wide_ids``).
     """
     ship_package(docs.sparkSession)
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    end = end_id.to_bytes(4, "little")
     kind = source.schema["id"].dataType.simpleString()
 
     def pieces(batches):
-        encoding = tokenizer(ranks_file)
         for batch in batches:
             rows = []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                ids = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
-                for n, (start, length) in enumerate(pieces_of(len(ids) // 4, capacity)):
-                    own = ids[4 * start: 4 * (start + length)]
-                    rows.append((row, n, start, length, zlib.crc32(own), own if with_ids else None))
+                ids = np.append(token_ids(ranks_file, text or ""), np.uint32(end_id))
+                for n, (start, length) in enumerate(pieces_of(len(ids), capacity)):
+                    own = ids[start: start + length]
+                    short = own.astype("<u2" if own.max() < 1 << 16 else "<u4").tobytes() if with_ids else None
+                    rows.append((row, n, start, length, zlib.crc32(own), short))
             row, *columns = zip(*rows) if rows else ((),) * 6
             types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()][: 4 + with_ids]
             arrays = [batch.column(0).take(pa.array(row, pa.int32()))] + [pa.array(c, t) for c, t in zip(columns, types)]
@@ -121,6 +137,12 @@ def tokenized_pieces(
     return source.mapInArrow(pieces, schema).withColumnRenamed("id", id_column)
 
 
+def wide_ids(ids: Column, length: Column) -> Column:
+    """The ``length`` tokens of a piece as little-endian 32-bit integers."""
+    widened = F.unhex(F.regexp_replace(F.hex(ids), "(?<id>.{4})", "${id}0000"))
+    return F.when(F.octet_length(ids) == 2 * length, widened).otherwise(ids)
+
+
 def pack(
     docs: DataFrame, ranks_file: str, capacity: int = 1024, end_id: int = 2,
     id_column: str = "doc_id", text_column: str = "text", with_ids: bool = False,
@@ -129,8 +151,9 @@ def pack(
 
     Each text is tokenized and closed with ``end_id``.  Only documents longer
     than a sequence are cut.  Returns one row per piece: the columns of
-    ``tokenized_pieces``, ``sequence_id`` and ``offset``, the piece's place in
-    its sequence.  The pieces of a sequence follow each other without gaps.
+    ``tokenized_pieces`` (any ``ids`` of 32 bits), ``sequence_id`` and
+    ``offset``, the piece's place in its sequence.  The pieces of a sequence
+    follow each other without gaps.
 
     A null text counts as empty and gives one piece of the end token.  Rows
     with null or repeated ids are packed one by one like others.  Other
@@ -139,7 +162,8 @@ def pack(
     How it scales: texts are tokenized where they are read.  Pieces are then
     dealt evenly into shards of about ``SHARD_PIECES``, whatever their ids,
     and each shard is packed by best-fit decreasing on its own.  Only lengths
-    enter that step; the places found are joined back to the pieces.
+    enter that step; the places found are joined back to the pieces.  Ids are
+    stored and moved at 16 bits where they fit, and widened at the end.
     """
     pieces = tokenized_pieces(docs, ranks_file, capacity, end_id, id_column, text_column, with_ids)
     pieces = stored(pieces.withColumn("row_number", F.monotonically_increasing_id()), "pieces")
@@ -154,7 +178,8 @@ def pack(
 
     lengths = pieces.select("row_number", "length", F.pmod(F.xxhash64("row_number"), F.lit(shards)).alias("shard"))
     places = lengths.groupBy("shard").applyInPandas(packed, "row_number long, sequence_id long, offset long")
-    return pieces.join(places, "row_number").drop("row_number")
+    packed_pieces = pieces.join(places, "row_number").drop("row_number")
+    return packed_pieces.withColumn("ids", wide_ids(F.col("ids"), F.col("length"))) if with_ids else packed_pieces
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import zlib
 import pytest
 from tokenizers import Tokenizer
 
-from parcelgrid.llm.packing import best_fit, pack, tokenizer
+from parcelgrid.llm.packing import best_fit, pack, token_ids, tokenizer
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
@@ -23,6 +23,13 @@ def test_ids_match_the_vocabulary_in_its_other_format():
         assert tokenizer(RANKS).encode_to_numpy(text, allowed_special="all").tolist() == expected
 
 
+@pytest.mark.parametrize("space", [" " * 1_500_000, " \n\t\u3000" * 30_000, "\u00a0" * 50_001])
+def test_long_white_space_keeps_its_ids(space):
+    other = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    for text in (f"one{space}two", f"{space}<|endoftext|>{space}\x1c{space}.", f"1{space}"):
+        assert token_ids(RANKS, text).tolist() == other.encode(text, add_special_tokens=False).ids
+
+
 def test_best_fit_takes_the_tightest_bin():
     rng = random.Random(3)
     lengths = sorted((rng.randint(1, 50) for _ in range(400)), reverse=True)
