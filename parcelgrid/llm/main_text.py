@@ -30,6 +30,8 @@ PATH_SIZE, WORD_SIZE = 24, 8
 WORD_VECTORS = np.random.default_rng(11).normal(0, 1, (4096, WORD_SIZE)).astype(np.float32)
 # Pages whose texts fill the made-up training pages, at most.
 SAMPLE_PAGES = 200
+# Blocks that are labelled together, those that fill up shorter pages included.
+BATCH_BLOCKS = 50_000
 
 
 def closes_itself(name: str, attributes: str) -> bool:
@@ -160,20 +162,24 @@ class BlockLabeller:
             w[-1, hidden: 2 * hidden] = 1
         self.head = rng.normal(0, 0.2, 2 * hidden + 1).astype(np.float32)
 
-    def read(self, steps: np.ndarray, there: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, list]:
-        """Hidden states of one direction; ``there`` is zero before a shorter page begins."""
+    def read(self, steps: np.ndarray, there: np.ndarray, weights: np.ndarray, keep: bool) -> tuple[np.ndarray, list]:
+        """Hidden states of one direction, and what learning needs of each step if asked to ``keep`` it.
+
+        ``there`` is zero before a shorter page begins.
+        """
         n, size = steps.shape[1], self.hidden
-        h, c, states, kept = np.zeros((n, size), np.float32), np.zeros((n, size), np.float32), [], []
-        for x, on in zip(steps, there):
+        h, c, kept = np.zeros((n, size), np.float32), np.zeros((n, size), np.float32), []
+        states = np.empty((len(steps), n, size), weights.dtype)
+        for own, x, on in zip(states, steps, there):
             joined = np.concatenate([x, h, np.ones((n, 1), np.float32)], axis=1)
             gates = joined @ weights
             i, f, o = (sigmoid(gates[:, k * size: (k + 1) * size]) for k in range(3))
             g = np.tanh(gates[:, 3 * size:])
             before, c = c, (f * c + i * g) * on[:, None]
-            h = o * np.tanh(c)
-            states.append(h)
-            kept.append((joined, i, f, o, g, before, c, on))
-        return np.stack(states), kept
+            own[:] = h = o * np.tanh(c)
+            if keep:
+                kept.append((joined, i, f, o, g, before, c, on))
+        return states, kept
 
     def learn_read(self, back: np.ndarray, kept: list, weights: np.ndarray) -> np.ndarray:
         """Gradient of one direction's weights, given that of its hidden states."""
@@ -196,8 +202,8 @@ class BlockLabeller:
         there = np.zeros((length, len(pages)), np.float32)
         for n, page in enumerate(pages):
             steps[: len(page), n], there[: len(page), n] = page, 1
-        onward, first = self.read(steps, there, self.weights[0])
-        backward, second = self.read(steps[::-1], there[::-1], self.weights[1])
+        onward, first = self.read(steps, there, self.weights[0], keep)
+        backward, second = self.read(steps[::-1], there[::-1], self.weights[1], keep)
         states = np.concatenate([onward, backward[::-1]], axis=2)
         odds = states @ self.head[:-1] + self.head[-1]
         return (odds, there, states, first, second) if keep else odds
@@ -240,34 +246,60 @@ AFTER = ["footer", "div class=footer", "div class=comments", "section id=comment
 
 
 def made_page(rng: np.random.Generator, texts: list[str]) -> tuple[str, list[int]]:
-    """A made-up page and, for each of its blocks, whether it is main text."""
+    """A made-up page and, for each of its blocks, whether it is main text.
+
+    Lists and tables stand in the main text and beside it.  On some pages class
+    names tell nothing; what stands beside their main text are lists of links.
+    """
     labels: list[int] = []
+    telling = rng.random() < 0.8
 
     def element(opening: str, inner: str) -> str:
-        return f"<{opening}>{inner}</{opening.split()[0]}>"
+        name = opening.split()[0]
+        if not telling and "=" in opening:
+            opening = f"{name} class=css-{rng.integers(1 << 30):x}"
+        return f"<{opening}>{inner}</{name}>"
 
     def text(short: bool) -> str:
         words = texts[rng.integers(len(texts))].split(" ")
         return html.escape(" ".join(words[: rng.integers(1, 12)] if short else words))
 
+    def row(names: list[str], short: bool, label: int) -> str:
+        """One block per name."""
+        labels.extend([label] * len(names))
+        return "".join(f"<{name}>{text(short)}</{name}>" for name in names)
+
     def aside(kinds: list[str]) -> str:
         opening, count = kinds[rng.integers(len(kinds))], int(rng.integers(1, 7))
-        labels.extend([0] * count)
         short = rng.random() < 0.7
-        if rng.random() < 0.5:
-            inner = "".join(f"<li><a href=/>{text(short)}</a></li>" for _ in range(count))
+        if not telling or rng.random() < 0.5:
+            labels.extend([0] * count)
+            inner = "".join(f"<li><a href=/>{text(short or not telling)}</a></li>" for _ in range(count))
             return element(opening, inner if opening.startswith("ul") else f"<ul>{inner}</ul>")
-        return element(opening, "".join(f"<p>{text(short)}</p>" for _ in range(count)))
+        if rng.random() < 0.2:
+            return element(opening, listed(0))
+        return element(opening, row(["p"] * count, short, 0))
+
+    def listed(label: int) -> str:
+        """A list, table, figure or list of terms."""
+        kind, count, short = rng.integers(6), int(rng.integers(1, 6)), rng.random() < 0.7
+        if kind < 3:
+            return element("ol" if kind == 2 else "ul", row(["li"] * count, short, label))
+        if kind == 3:
+            width = int(rng.integers(1, 4))
+            rows = [["th"] * width] * int(rng.random() < 0.7) + [["td"] * width] * count
+            return element("table", "".join(f"<tr>{row(names, True, label)}</tr>" for names in rows))
+        if kind == 4:
+            return element("figure", f"<img src=/>{row(['figcaption'], short, label)}")
+        return element("dl", "".join(row(["dt"], True, label) + row(["dd"], short, label) for _ in range(count)))
 
     parts = [aside(ASIDE) for _ in range(rng.integers(0, 4))]
     inner = []
     if rng.random() < 0.8:
-        labels.append(1)
-        inner.append(f"<h1>{text(True)}</h1>")
+        inner.append(row(["h1"], True, 1))
     for _ in range(rng.integers(1, 12)):
-        labels.append(1)
         kind = ["p", "p", "p", "p", "li", "h2", "blockquote", "pre"][rng.integers(8)]
-        inner.append(element(kind, text(rng.random() < 0.3)))
+        inner.append(listed(1) if rng.random() < 0.15 else row([kind], rng.random() < 0.3, 1))
         if rng.random() < 0.08:
             inner.append(aside(ASIDE[5:]))
     if rng.random() < 0.2:
@@ -281,9 +313,12 @@ def fit_labeller(pages: DataFrame, html_column: str = "html", made_pages: int =
     """Fit on made-up pages that carry texts of at most ``SAMPLE_PAGES`` real ones.
 
     Containers and texts are drawn independently, so the network learns what
-    surrounds the main text and not what one site writes.
+    surrounds the main text and not what one site writes.  The real pages are
+    those with the smallest hashes, so only hashes are sorted; copies count once.
     """
-    sample = pages.select(html_column).dropna().orderBy(F.xxhash64(html_column), html_column).limit(SAMPLE_PAGES).collect()
+    hashed = pages.select(F.xxhash64(html_column).alias("hash"), F.col(html_column).alias("page")).dropna()
+    chosen = [row[0] for row in hashed.select("hash").distinct().orderBy("hash").limit(SAMPLE_PAGES).collect()]
+    sample = hashed.where(F.col("hash").isin(chosen)).groupBy("hash").agg(F.min("page").alias("page")).orderBy("hash").select("page").collect()
     texts = [text for row in sample for _, text, _ in blocks_of(row[0])[:200]] or ["some words"]
     rng, paths = np.random.default_rng(5), {}
     made = [made_page(rng, texts) for _ in range(made_pages)]
@@ -292,13 +327,18 @@ def fit_labeller(pages: DataFrame, html_column: str = "html", made_pages: int =
     return model
 
 
-def extract(model: BlockLabeller, pages: list[str | None], paths: dict, batch: int = 128) -> list[str]:
-    """Main text of each page: its blocks labelled so, joined by blank lines."""
+def extract(model: BlockLabeller, pages: list[str | None], paths: dict) -> list[str]:
+    """Main text of each page: its blocks labelled so, joined by blank lines.
+
+    Pages of similar length are labelled together, as many as fit into
+    ``BATCH_BLOCKS``; a longer page is labelled alone.
+    """
     blocks = [blocks_of(page) for page in pages]
     out = [""] * len(pages)
-    order = sorted((n for n, own in enumerate(blocks) if own), key=lambda n: len(blocks[n]))
-    for at in range(0, len(order), batch):
-        own = order[at: at + batch]
+    order = sorted((n for n, own in enumerate(blocks) if own), key=lambda n: len(blocks[n]), reverse=True)
+    while order:
+        count = min(128, max(1, BATCH_BLOCKS // len(blocks[order[0]])))
+        own, order = order[:count], order[count:]
         odds = model.odds([inputs_of(blocks[n], paths) for n in own])
         for column, n in enumerate(own):
             out[n] = "\n\n".join(text for (_, text, _), o in zip(blocks[n], odds[:, column]) if o > 0)

@@ -1,8 +1,10 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from parcelgrid.llm.main_text import BlockLabeller, blocks_of, fit_labeller, main_text, path_vector
+from parcelgrid.llm.main_text import BlockLabeller, blocks_of, extract, fit_labeller, main_text, path_vector
 
 
 def test_blocks_follow_markup():
@@ -28,6 +30,14 @@ def test_outer_containers_count_at_any_depth():
     assert (path_vector(("section comments", *deep)) != path_vector(deep)).any()
 
 
+def test_a_very_long_page_needs_little_memory():
+    pages = ["<table>" + "<tr><td>a<td>b" * 10_000 + "</table>"] + ["<p>one</p>"] * 127
+    tracemalloc.start()
+    assert len(extract(BlockLabeller(), pages, {})) == 128
+    assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    tracemalloc.stop()
+
+
 def test_gradient_matches_finite_differences():
     rng = np.random.default_rng(1)
     pages = [rng.normal(size=(n, 34)).astype(np.float32) for n in (5, 1, 3)]
@@ -58,6 +68,9 @@ def test_article_is_kept_and_the_rest_left_out(spark):
         (1, f"<div class=cookie-notice><p>We use them</p></div><div class=content><p>{long}</p></div><div class=comments><p>first!</p><p>nice read</p></div>", long),
         (2, f"<header><p>Site</p></header><main><p>{long}</p><div class=ad><p>Buy now</p></div><p>{long}</p></main><form><p>Your mail</p></form>", f"{long}\n\n{long}"),
         (3, None, ""), (4, "", ""), (5, "<nav><a>Home</a></nav>", ""), (6, "<article>" + f"<p>{long}</p>" * 3000 + "</article>", "\n\n".join([long] * 3000)),
+        (7, f"<article><p>{long}</p><ul><li>one mile long</li><li>two lanes wide</li></ul><p>{long}</p></article>", f"{long}\n\none mile long\n\ntwo lanes wide\n\n{long}"),
+        (8, f"<nav><a>Home</a></nav><article><p>{long}</p><table><tr><th>Year<th>Cost<tr><td>2001<td>12</table><p>{long}</p></article>", f"{long}\n\nYear\n\nCost\n\n2001\n\n12\n\n{long}"),
+        (9, f"<div class=css-1ab><ul><li><a href=/>Home</a><li><a href=/>News</a><li><a href=/>About us</a></ul></div><div class=css-9x><p>{long}</p><p>{long}</p></div>", f"{long}\n\n{long}"),
         (None, None, ""),
     ]
     pages = spark.createDataFrame([(i, p, "x") for i, p, _ in rows], "page_id long, html string, text string")
