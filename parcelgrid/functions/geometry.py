@@ -9,6 +9,8 @@ the last point back to the first is always implied.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -74,6 +76,37 @@ def signed_area(ring: Column) -> Column:
     return F.when(n < 3, F.lit(0.0)).otherwise(total * 0.5)
 
 
+# Ellipsoid of coordinate system 4610: semi-major axis in metres and flattening.
+SEMI_MAJOR_AXIS, FLATTENING = 6378140.0, 1 / 298.257
+
+
+def surface_area(ring: Column) -> Column:
+    """Ellipsoidal area in square metres of one ring of longitudes and latitudes, positive when anticlockwise.
+
+    Edges are straight in longitude and latitude.  The surface between the
+    equator and an edge is the edge's longitude span times the mean, along the
+    edge, of the surface below one radian of a parallel.
+    """
+    e2 = FLATTENING * (2 - FLATTENING)
+
+    def below(latitude):
+        s = F.sin(F.radians(latitude))
+        q = e2 * s * s
+        return s * (1 + q * (2 / 3 + q * (3 / 5 + q * (4 / 7 + q * (5 / 9)))))
+
+    n = F.size(ring)
+
+    def term(acc, i):
+        a, b = ring[i], ring[(i + 1) % n]
+        middle, reach = (a[1] + b[1]) / 2, (b[1] - a[1]) / 2 * 0.6**0.5
+        # Gauss-Legendre quadrature with three points.
+        mean = (5 * below(middle - reach) + 8 * below(middle) + 5 * below(middle + reach)) / 18
+        return acc + F.radians(a[0] - b[0]) * mean
+
+    total = F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(0.0), term)
+    return F.when(n < 3, F.lit(0.0)).otherwise(total * (SEMI_MAJOR_AXIS**2 * (1 - e2)))
+
+
 def is_flat(ring: Column) -> Column:
     """True when all points of the ring share one x or all share one y."""
     xs = F.transform(ring, lambda p: p[0])
@@ -126,12 +159,13 @@ def nesting_depths(rings: Column | str) -> Column:
     )
 
 
-def even_odd_area(rings: Column | str) -> Column:
+def even_odd_area(rings: Column | str, ring_area: Callable[[Column], Column] = signed_area) -> Column:
     """Area of the points inside an odd number of rings (holes subtracted).
 
     For rings whose boundaries do not cross, that region's area is the sum of
     the ring areas with the sign ``(-1) ** depth``, where depth counts the other
     rings containing the ring.  Winding and start points do not change it.
+    ``ring_area`` measures one ring.
     """
     r = _col(rings)
     depths = nesting_depths(r)
@@ -139,5 +173,5 @@ def even_odd_area(rings: Column | str) -> Column:
         F.sequence(F.lit(0), F.size(r) - 1),
         F.lit(0.0),
         lambda acc, i: acc + F.when(depths[i] % 2 == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
-        * F.abs(signed_area(r[i])),
+        * F.abs(ring_area(r[i])),
     )

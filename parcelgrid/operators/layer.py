@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelgrid.config import GRID
@@ -35,6 +35,28 @@ def current_versions(layer: DataFrame, key: str = "bsm", version: str = "updated
     )
 
 
+def version_history(layer: DataFrame) -> DataFrame:
+    """Every version of each parcel, with the times it held and was shown.
+
+    A version holds from ``updated_at`` until ``valid_to``, the next edit, and
+    the layer shows it from ``loaded_at`` until ``shown_to``, the first arrival
+    of any later version.  Both ends are null for the last version.  A version
+    that arrived after a later one was never shown; its ``shown_to`` does not
+    exceed its ``loaded_at``.
+
+    Copies collapse on the map side.  Only times are sorted by parcel; whole
+    records move once, to the task that holds their version.
+    """
+    key = ["bsm", "updated_at"]
+    columns = [c for c in layer.columns if c not in key]
+    versions = layer.groupBy(*key).agg(F.min_by(F.struct(*columns), "loaded_at").alias("_r")).select(*key, "_r.*")
+    later = Window.partitionBy("bsm").orderBy(F.desc("updated_at"))
+    times = layer.groupBy(*key).agg(F.min("loaded_at").alias("_loaded")).select(
+        *key, F.lag("updated_at").over(later).alias("valid_to"),
+        F.min("_loaded").over(later.rowsBetween(Window.unboundedPreceding, -1)).alias("shown_to"))
+    return versions.join(times, key)
+
+
 def read_features(layer: DataFrame, id_col: str = "bsm", srid: int = GRID.srid) -> DataFrame:
     """Normalise a parcel layer into features with bounding box and counts.
 

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelgrid.config import ship_package, shared_dir
+from parcelgrid.config import BLOCK_COLS, GRID, Grid, ship_package, shared_dir
 from parcelgrid.operators.mosaic import with_block
 
 # Rows and columns of the blocks in which cells are joined first.
@@ -34,7 +34,7 @@ def joined_roots(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
             root = root[root]
 
 
-_BLOCK_PATCH = "patch long, value int, n_cells long, row_max long, col_min long, col_max long, leaving array<long>, entering array<long>"
+_BLOCK_PATCH = "patch long, value int, n_cells long, row_max long, col_min long, col_max long, marked boolean, leaving array<long>, entering array<long>"
 
 
 def block_patches(strips: pd.DataFrame) -> pd.DataFrame:
@@ -42,10 +42,10 @@ def block_patches(strips: pd.DataFrame) -> pd.DataFrame:
 
     ``leaving`` lists the cells just outside the block, to the east and south,
     that a patch touches; ``entering`` its own cells at the western and
-    northern edge.
+    northern edge.  A patch is ``marked`` when one of its cells is.
     """
-    cells = [(row, cell["col"], cell["value"]) for row, own in zip(strips["row"], strips["cells"]) for cell in own]
-    row, col, value = np.array(sorted(cells), np.int64).T
+    cells = [(row, cell["col"], cell["value"], cell["mark"]) for row, own in zip(strips["row"], strips["cells"]) for cell in own]
+    row, col, value, mark = np.array(sorted(cells), np.int64).T
     place = np.full((SIDE + 1, SIDE + 1), -1)
     r, c = row % SIDE, col % SIDE
     place[r, c] = np.arange(len(row))
@@ -57,8 +57,9 @@ def block_patches(strips: pd.DataFrame) -> pd.DataFrame:
     own, patch, counts = np.unique(root, return_inverse=True, return_counts=True)
     at = row * ROW_STEP + col
     out = pd.DataFrame({"patch": at[own], "value": value[own], "n_cells": counts})
-    bounds = pd.DataFrame({"patch": patch, "row": row, "col": col}).groupby("patch")
+    bounds = pd.DataFrame({"patch": patch, "row": row, "col": col, "mark": mark}).groupby("patch")
     out["row_max"], out["col_min"], out["col_max"] = bounds["row"].max(), bounds["col"].min(), bounds["col"].max()
+    out["marked"] = bounds["mark"].max() > 0
     listed = lambda *chosen: [list(x) for x in _grouped(patch, chosen, len(own))]
     out["leaving"] = listed((c == SIDE - 1, at + 1), (r == SIDE - 1, at + ROW_STEP))
     out["entering"] = listed(((c == 0) | (r == 0), at))
@@ -107,14 +108,16 @@ def land_patches(cells: DataFrame) -> DataFrame:
     ``cells`` has one row per covered cell: ``row, col, value``.  Cells are
     neighbours when they share an edge.  Returns one row per patch:
     ``first_row, first_col`` (its first cell by row, then column), ``value``,
-    ``n_cells``, ``row_max``, ``col_min`` and ``col_max``.
+    ``n_cells``, ``row_max``, ``col_min`` and ``col_max``.  Where cells have a
+    boolean column ``mark``, ``marked`` tells the patches with a marked cell.
 
     Cells are joined within blocks of 256 by 256 first, so only patches that
     touch a block's edge take part in the search across blocks.  No task holds
     more than a block, whatever the size of a patch.
     """
     ship_package(cells.sparkSession)
-    strips = with_block(cells).groupBy("row", "blk").agg(F.collect_list(F.struct("col", "value")).alias("cells"))
+    mark = F.col("mark") if "mark" in cells.columns else F.lit(False)
+    strips = with_block(cells).groupBy("row", "blk").agg(F.collect_list(F.struct("col", "value", mark.alias("mark"))).alias("cells"))
     blocks = strips.groupBy(F.floor(F.col("row") / SIDE), "blk").applyInPandas(block_patches, _BLOCK_PATCH)
     shared_dir(cells.sparkSession)
     blocks = blocks.checkpoint(eager=True)
@@ -123,7 +126,64 @@ def land_patches(cells: DataFrame) -> DataFrame:
     roots = smallest_linked(leaving.join(entering, ["at", "value"]).select("a", "b"))
     whole = blocks.join(roots, blocks["patch"] == roots["node"], "left").groupBy(F.coalesce("root", "patch").alias("first")).agg(
         F.first("value").alias("value"), F.sum("n_cells").alias("n_cells"), F.max("row_max").alias("row_max"),
-        F.min("col_min").alias("col_min"), F.max("col_max").alias("col_max"))
+        F.min("col_min").alias("col_min"), F.max("col_max").alias("col_max"),
+        F.bool_or("marked").alias("marked"))
     return whole.select(
         F.floor(F.col("first") / ROW_STEP).alias("first_row"), F.pmod("first", F.lit(ROW_STEP)).alias("first_col"),
-        "value", "n_cells", "row_max", "col_min", "col_max")
+        "value", "n_cells", "row_max", "col_min", "col_max", *["marked"] * ("mark" in cells.columns))
+
+
+def framed_rectangles(frames: DataFrame, grid: Grid = GRID) -> DataFrame:
+    """The cells whose centres lie in each frame, as rows ``r0`` to ``r1`` and columns ``c0`` to ``c1``.
+
+    A frame holds centres on its western and northern edge, not those on the
+    eastern and southern one.
+    """
+
+    def first(edge, offset, beyond):
+        """The first row or column whose centre is at or beyond an edge."""
+        near = F.floor(offset / grid.cell_size)
+        return F.array_min(F.filter(F.sequence(near - 2, near + 2), lambda i: beyond(i + 0.5, edge)))
+
+    column = lambda x: first(F.col(x), F.col(x) - grid.x0, lambda i, edge: grid.x0 + i * grid.cell_size >= edge)
+    row = lambda y: first(F.col(y), grid.y0 - F.col(y), lambda i, edge: grid.y0 - i * grid.cell_size <= edge)
+    found = frames.select(row("ymax").alias("r0"), (row("ymin") - 1).alias("r1"), column("xmin").alias("c0"), (column("xmax") - 1).alias("c1"))
+    return found.where("r0 <= r1 and c0 <= c1")
+
+
+def coverage_gaps(cells: DataFrame, frames: DataFrame, grid: Grid = GRID) -> DataFrame:
+    """Connected areas within the map sheets' frames that no cell of a raster covers.
+
+    Returns one row per gap, shaped as in ``land_patches``, and ``at_edge``:
+    whether the gap touches a cell outside all frames, so that it may be the
+    margin of the survey.
+
+    Frames are compared with the raster as lists of columns by row and column
+    block, the partitioning that the raster already has; only gap cells become
+    rows.  Cells outside all frames are looked for along the frames' rims alone.
+    """
+    rectangles = framed_rectangles(frames, grid)
+    place = ["row", "blk"]
+    blk = F.floor(F.col("col") / BLOCK_COLS)
+    west = F.col("blk") * BLOCK_COLS
+    spans = rectangles.withColumn("blk", F.explode(F.sequence(F.floor(F.col("c0") / BLOCK_COLS), F.floor(F.col("c1") / BLOCK_COLS))))
+    spans = spans.select(F.explode(F.sequence("r0", "r1")).alias("row"), "blk",
+                         F.sequence(F.greatest("c0", west), F.least("c1", west + BLOCK_COLS - 1)).alias("cols"))
+    framed = spans.groupBy(*place).agg(F.array_distinct(F.flatten(F.collect_list("cols"))).alias("framed"))
+
+    at = lambda row, col: F.struct(row.alias("row"), col.alias("col"))
+    rows, cols = F.sequence("r0", "r1"), F.sequence("c0", "c1")
+    rim = F.concat(
+        F.transform(cols, lambda c: at(F.col("r0") - 1, c)), F.transform(cols, lambda c: at(F.col("r1") + 1, c)),
+        F.transform(rows, lambda r: at(r, F.col("c0") - 1)), F.transform(rows, lambda r: at(r, F.col("c1") + 1)))
+    outside = rectangles.select(F.inline(rim)).distinct().withColumn("blk", blk).join(framed, place, "left")
+    outside = outside.where(~F.coalesce(F.array_contains("framed", F.col("col")), F.lit(False)))
+    steps = F.array(*[at(F.col("row") + r, F.col("col") + c) for r, c in ((0, 1), (0, -1), (1, 0), (-1, 0))])
+    edge = outside.select(F.inline(steps)).withColumn("blk", blk).groupBy(*place).agg(F.collect_set("col").alias("edge"))
+
+    none = F.array().cast("array<bigint>")
+    covered = with_block(cells).groupBy(*place).agg(F.collect_set(F.col("col").cast("long")).alias("covered"))
+    compared = framed.join(covered, place, "left").join(edge, place, "left")
+    gaps = compared.select(*place, F.explode(F.array_except("framed", F.coalesce("covered", none))).alias("col"), F.coalesce("edge", none).alias("edge"))
+    marked = gaps.select(*place, "col", F.lit(0).alias("value"), F.array_contains("edge", F.col("col")).alias("mark"))
+    return land_patches(marked).drop("value").withColumnRenamed("marked", "at_edge")

@@ -109,6 +109,13 @@ def current_parcels(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return _stored(current(spark, tables_dir), "current_parcels", out_dir)
 
 
+def parcel_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each parcel with the times it held and was shown; stored as a table."""
+    history = L.version_history(layer(spark, tables_dir)).select(
+        "bsm", "updated_at", "valid_to", "loaded_at", "shown_to", "dlbm", "zldwdm", "sheet_id", "geometry")
+    return _stored(history, "parcel_history", out_dir)
+
+
 def read_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The layer as normalised features with bounding box, counts and srid."""
     return L.read_features(layer(spark, tables_dir)).select(
@@ -175,6 +182,11 @@ def class_polygon_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.class_area(geometry_stats_table(spark, tables_dir))
 
 
+def land_area_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """True hectares of each land class in every village, township and county."""
+    return Q.land_areas(usable(spark, tables_dir, ("zldwdm",)), read_table(spark, tables_dir, "admin_units"))
+
+
 def class_extents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bounding box of each land class."""
     return Q.class_extents(geometry_stats_table(spark, tables_dir))
@@ -569,6 +581,13 @@ def land_patches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return patches(flat_cells(spark, tables_dir))
 
 
+def coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected areas within the map sheets that no usable parcel covers."""
+    from parcelgrid.operators.patches import coverage_gaps as gaps
+
+    return gaps(raster_cells(spark, tables_dir), read_table(spark, tables_dir, "map_sheets"))
+
+
 def build_image_tiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Coloured image tiles of the flattened mosaic for zooms 0 to 13, written as PNG files."""
     from parcelgrid.plans.image_job import image_tile_job
