@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 # Standard notices of common licences, sentence by sentence, and the short forms in use.
 TEMPLATES = {
+    "0BSD": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."],
     "AGPL-3.0": [
         "Licensed under the GNU Affero General Public License, version 3",
         "GNU Affero General Public License Version 3, 19 November 2007",
@@ -44,6 +45,9 @@ TEMPLATES = {
         "GNU General Public License Version 3, 29 June 2007",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
     "LGPL-2.1": [
         "Licensed under the GNU Lesser General Public License, version 2.1",
         "GNU Lesser General Public License Version 2.1, February 1999",
@@ -64,6 +68,7 @@ TEMPLATES = {
         "This Source Code Form is subject to the terms of the Mozilla Public",
         "Mozilla Public License Version 2.0",
     ],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
 for code, title in {
     "BY": "Attribution", "BY-NC": "Attribution-NonCommercial", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
@@ -74,6 +79,10 @@ for code, title in {
         f"This work is licensed under the Creative Commons {title} 4.0 International License",
         f"Creative Commons {title} 4.0 International Public License",
     ]
+# Titles, and tags such as "SPDX-License-Identifier: MIT", which are read as "License MIT".
+for license_name, own_templates in TEMPLATES.items():
+    own_templates.append(f"License {license_name}")
+TAG = r"spdx-license-identifier:\s*([\w.-]+?)(?:-only|-or-later)?(?![\w.-])"
 # The notices of the BSD licences begin alike; these sentences tell which it is, the last one found counts.
 BSD_CLAUSES = {"BSD-2-Clause": 1, "BSD-3-Clause": 1}
 # File names that speak for their directory and what lies below it.
@@ -85,6 +94,8 @@ WORD = r"[a-z0-9]+"
 VERSIONS = {"1": 1, "2": 2, "3": 4, "4": 8}
 VARIANTS = {"nc": 16, "noncommercial": 16, "nd": 32, "noderivatives": 32, "sa": 64, "sharealike": 64, "lesser": 128, "affero": 256}
 MARKS = VERSIONS | VARIANTS
+# Licences with a later version, which stands for a notice that names none.
+SUPERSEDED = ["GPL-2.0", "LGPL-2.1"]
 # Words in fewer than one file of so many weigh alike, which bounds the table of weights.
 RARE = 100
 # Sentence ends, but not the one in "v. 2.0", and empty lines.
@@ -149,7 +160,7 @@ def notices(files: DataFrame, key: str, text_column: str) -> DataFrame:
     templates = F.broadcast(spark.createDataFrame(rows, "license string, template int, marks int, word string, share double"))
     weights = F.broadcast(spark.createDataFrame([(w, x, MARKS.get(w, 0)) for w, x in sorted(weight.items())], "word string, weight double, mark int"))
     has_telling = rf"(?<![a-z0-9])(?:{'|'.join(sorted(telling))})(?![a-z0-9])"
-    lowered = files.select(key, F.lower(text_column).alias("text")).where(F.arrays_overlap(words_of(F.col("text")), F.array(*map(F.lit, sorted(telling))).cast("array<string>")))
+    lowered = files.select(key, F.regexp_replace(F.lower(text_column), TAG, "license $1").alias("text")).where(F.arrays_overlap(words_of(F.col("text")), F.array(*map(F.lit, sorted(telling))).cast("array<string>")))
     lines = lowered.select(key, F.posexplode(passages(F.col("text"))).alias("line", "own")).where(F.col("own").rlike(has_telling))
     counted = lines.select(key, "line", F.explode(F.regexp_extract_all("own", F.lit(f"({WORD})"))).alias("word")).groupBy(key, "line", "word").agg(F.count("*").alias("n"))
     valued = counted.join(weights, "word", "left").withColumn("value", F.col("n") * F.coalesce("weight", F.lit(rare)))
@@ -158,7 +169,7 @@ def notices(files: DataFrame, key: str, text_column: str) -> DataFrame:
     cosine = F.round(F.col("product") / F.col("norm"), 6)
     versions, variants = F.lit(sum(VERSIONS.values())), F.lit(sum(set(VARIANTS.values())))
     named, marks = F.col("named"), F.col("marks")
-    same_version = (named.bitwiseAND(versions) == 0) | (named.bitwiseAND(marks).bitwiseAND(versions) == marks.bitwiseAND(versions))
+    same_version = ((named.bitwiseAND(versions) == 0) & ~F.col("license").isin(SUPERSEDED)) | (named.bitwiseAND(marks).bitwiseAND(versions) == marks.bitwiseAND(versions))
     agrees = same_version & (named.bitwiseAND(variants) == marks.bitwiseAND(variants))
     close = products.join(norms, [key, "line"]).withColumn("similarity", cosine).where((F.col("similarity") >= SIMILARITY) & agrees)
     best = F.max_by(F.struct("license", "similarity"), F.struct("similarity", "license"))

@@ -57,6 +57,12 @@ modification, are permitted provided that the following conditions are met:\n
         ("Licensed under CC BY-SA 4.0", "CC-BY-SA-4.0"), ("Licensed under CC BY-SA 3.0", None),
         (bsd, "BSD-2-Clause"), (bsd + third, "BSD-3-Clause"),
         ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Everyone may copy it.", "GPL-3.0"),
+        *[(f"# SPDX-License-Identifier: {tag}\nvalue = 1", name) for tag, name in (
+            ("MIT", "MIT"), ("Apache-2.0", "Apache-2.0"), ("GPL-2.0-or-later", "GPL-2.0"), ("LGPL-3.0-only", "LGPL-3.0"), ("BSD-2-Clause", "BSD-2-Clause"),
+            ("CC-BY-SA-4.0", "CC-BY-SA-4.0"), ("Unlicense", "Unlicense"), ("Zlib", None), ("GPL-1.0-only", None))],
+        ("MIT License\n\nCopyright (c) 2020 Someone", "MIT"), ("The MIT License (MIT)", "MIT"), ("BSD 3-Clause License", "BSD-3-Clause"), ("Zlib License", None),
+        ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.", "ISC"),
+        ("This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy it.", "Unlicense"),
         ("We talk about permission to redistribute free software and its general terms.", None),
     ]
     files = spark.createDataFrame([(f"{n}.txt", text) for n, (text, _) in enumerate(cases)], "path string, text string")
