@@ -161,6 +161,9 @@ def coverage_gaps(cells: DataFrame, frames: DataFrame, grid: Grid = GRID) -> Dat
     Frames are compared with the raster as lists of columns by row and column
     block, the partitioning that the raster already has; only gap cells become
     rows.  Cells outside all frames are looked for along the frames' rims alone.
+
+    The table of frames is small, but the lists made from it are as large as
+    the map.  Joins therefore merge them and never send them to every task.
     """
     rectangles = framed_rectangles(frames, grid)
     place = ["row", "blk"]
@@ -176,14 +179,14 @@ def coverage_gaps(cells: DataFrame, frames: DataFrame, grid: Grid = GRID) -> Dat
     rim = F.concat(
         F.transform(cols, lambda c: at(F.col("r0") - 1, c)), F.transform(cols, lambda c: at(F.col("r1") + 1, c)),
         F.transform(rows, lambda r: at(r, F.col("c0") - 1)), F.transform(rows, lambda r: at(r, F.col("c1") + 1)))
-    outside = rectangles.select(F.inline(rim)).distinct().withColumn("blk", blk).join(framed, place, "left")
+    outside = rectangles.select(F.inline(rim)).distinct().withColumn("blk", blk).join(framed.hint("merge"), place, "left")
     outside = outside.where(~F.coalesce(F.array_contains("framed", F.col("col")), F.lit(False)))
     steps = F.array(*[at(F.col("row") + r, F.col("col") + c) for r, c in ((0, 1), (0, -1), (1, 0), (-1, 0))])
     edge = outside.select(F.inline(steps)).withColumn("blk", blk).groupBy(*place).agg(F.collect_set("col").alias("edge"))
 
     none = F.array().cast("array<bigint>")
     covered = with_block(cells).groupBy(*place).agg(F.collect_set(F.col("col").cast("long")).alias("covered"))
-    compared = framed.join(covered, place, "left").join(edge, place, "left")
+    compared = framed.join(covered.hint("merge"), place, "left").join(edge.hint("merge"), place, "left")
     gaps = compared.select(*place, F.explode(F.array_except("framed", F.coalesce("covered", none))).alias("col"), F.coalesce("edge", none).alias("edge"))
     marked = gaps.select(*place, "col", F.lit(0).alias("value"), F.array_contains("edge", F.col("col")).alias("mark"))
     return land_patches(marked).drop("value").withColumnRenamed("marked", "at_edge")

@@ -12,6 +12,7 @@ from parcelgrid.config import GRID
 from parcelgrid.functions import geometry as G
 from parcelgrid.operators import layer as L
 from parcelgrid.operators import quality as Q
+from parcelgrid.operators import patches
 from parcelgrid.operators.patches import coverage_gaps
 from tests.compare import rows_of_spark
 from tests.test_land_products import flooded
@@ -112,3 +113,11 @@ def test_gaps_of_overlapping_and_distant_frames(spark):
     found = sorted(map(tuple, coverage_gaps(cells, table).collect()))
     assert found == plain_gaps(covered, frames) and {gap[-1] for gap in found} == {True, False}
     assert len(coverage_gaps(cells.limit(0), table.limit(2)).collect()) == 1
+
+
+def test_gaps_send_no_lists_of_columns_to_every_task(spark, small_dir, monkeypatch, capsys):
+    # The table of frames is small enough to broadcast; the columns of all their rows are not.
+    monkeypatch.setattr(patches, "land_patches", lambda cells: cells.withColumnRenamed("mark", "marked"))
+    q.coverage_gaps(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
