@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import types as T
 
-from parcelgrid.config import Grid
+from parcelgrid.config import Grid, task_count
+from parcelgrid.operators import mosaic
 from parcelgrid.operators.rasterize import rasterize
 
 # A unit grid with its origin at (0, 20): cell (row, col) has centre (col + 0.5, 19.5 - row).
@@ -104,3 +105,12 @@ def test_wide_parcel_is_cut_into_column_blocks(spark):
     cells = rasterize(wide, grid)
     assert cells.select("blk").distinct().count() == 4
     assert cells.count() == cells.select("row", "col").distinct().count() == 3 * 1000
+
+
+def test_cells_are_grouped_by_as_many_tasks_as_the_session_asks_for(spark, features, tmp_path):
+    # Few bytes of spans or stored cells hold many cells, so their tasks must not be put together.
+    cells = rasterize(features, UNIT, by="sheet_id")
+    cells.drop("blk").coalesce(1).write.parquet(str(tmp_path / "cells"))
+    stored = spark.read.parquet(str(tmp_path / "cells"))
+    for made in (cells, mosaic.flatten(cells), mosaic.flatten(stored)):
+        assert made.rdd.getNumPartitions() == task_count(spark) >= 8
