@@ -29,7 +29,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelgrid.config import BLOCK_COLS, GRID, Grid, task_count
+from parcelgrid.config import BLOCK_COLS, GRID, Grid, input_tasks
 
 _BLOCK_SHIFT = BLOCK_COLS.bit_length() - 1
 assert 1 << _BLOCK_SHIFT == BLOCK_COLS
@@ -131,7 +131,7 @@ def polygon_spans(features: DataFrame, keys: Sequence[str], grid: Grid = GRID,
     )
 
 
-def partition_spans(spans: DataFrame) -> DataFrame:
+def partition_spans(spans: DataFrame, tasks: int | None = None) -> DataFrame:
     """Hash-partition spans by (row, block): the rasterizer's one shuffle.
 
     The raster id is left out of the key on purpose: per-raster overlap
@@ -139,9 +139,10 @@ def partition_spans(spans: DataFrame) -> DataFrame:
     ``(..., row, blk, col)`` and so reuse this partitioning without another
     exchange.  Rasters overlap only along seams, so no key grows hot.  A span
     holds many cells, so the number of tasks is fixed beforehand instead of
-    following from the spans' few bytes.
+    following from the spans' few bytes.  It grows with the files that the spans
+    come from, so a task's cells do not; ``tasks`` gives it for other sources.
     """
-    return spans.repartition(task_count(spans.sparkSession), "row", "blk")
+    return spans.repartition(tasks or input_tasks(spans), "row", "blk")
 
 
 def span_cells(spans: DataFrame) -> DataFrame:
@@ -151,13 +152,13 @@ def span_cells(spans: DataFrame) -> DataFrame:
 
 
 def coverage(features: DataFrame, grid: Grid = GRID, by: str | None = None,
-             holes: str = "keep", id_col: str = "bsm", value_col: str = "value") -> DataFrame:
+             holes: str = "keep", id_col: str = "bsm", value_col: str = "value", tasks: int | None = None) -> DataFrame:
     """Every (feature, cell) pair: the cells each feature covers, partitioned by cell.
 
     Output: ``[by]``, ``row``, ``blk``, ``col``, ``id_col``, ``value_col``.
     """
     keys = ([by] if by else []) + [id_col, value_col]
-    spans = partition_spans(polygon_spans(features, keys, grid, holes))
+    spans = partition_spans(polygon_spans(features, keys, grid, holes), tasks)
     return span_cells(spans)
 
 
@@ -190,12 +191,12 @@ def resolve_cells(cover: DataFrame, by: str | None = None, id_col: str = "bsm",
 
 
 def rasterize(features: DataFrame, grid: Grid = GRID, by: str | None = None,
-              holes: str = "keep", id_col: str = "bsm", value_col: str = "value") -> DataFrame:
+              holes: str = "keep", id_col: str = "bsm", value_col: str = "value", tasks: int | None = None) -> DataFrame:
     """Burn feature values into a categorical raster (or one raster per ``by`` key).
 
     Returns ``raster_id, row, blk, col, value, winner``: one row per covered cell
     and raster.  The highest ``id_col`` wins overlaps within a raster;
     uncovered cells are NoData and absent.
     """
-    cover = coverage(features, grid, by, holes, id_col, value_col)
+    cover = coverage(features, grid, by, holes, id_col, value_col, tasks)
     return resolve_cells(cover, by, id_col, value_col)

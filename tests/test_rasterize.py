@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import types as T
 
+from parcelgrid import config
 from parcelgrid.config import Grid, task_count
 from parcelgrid.operators import mosaic
 from parcelgrid.operators.rasterize import rasterize
@@ -114,3 +115,13 @@ def test_cells_are_grouped_by_as_many_tasks_as_the_session_asks_for(spark, featu
     stored = spark.read.parquet(str(tmp_path / "cells"))
     for made in (cells, mosaic.flatten(cells), mosaic.flatten(stored)):
         assert made.rdd.getNumPartitions() == task_count(spark) >= 8
+
+
+def test_tasks_grow_with_the_stored_input(spark, features, tmp_path, monkeypatch):
+    features.coalesce(1).write.parquet(str(tmp_path / "more features"))
+    stored = spark.read.parquet(str(tmp_path / "more features"))
+    usual = rasterize(stored, UNIT)
+    monkeypatch.setattr(config, "TASK_BYTES", 20)
+    spread = rasterize(stored, UNIT)
+    assert spread.rdd.getNumPartitions() > usual.rdd.getNumPartitions() == task_count(spark)
+    assert sorted(spread.collect()) == sorted(usual.collect())
