@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelgrid.config import GRID, MAX_LEVEL, Grid
+from parcelgrid.config import GRID, MAX_LEVEL, TASK_BYTES, Grid, task_count
 from parcelgrid.operators import files as FL
 from parcelgrid.operators import layer as L
 from parcelgrid.operators import mosaic as M
@@ -58,7 +58,8 @@ def rasterize_shards(spark: SparkSession, shards_dir: str, grid: Grid = GRID) ->
     """
     records = L.define_crs(shapefile.read_shards(spark, shards_dir), grid.srid)
     feats = records.select("sheet_id", "bsm", "value", F.flatten("polygons").alias("rings"))
-    return rasterize(feats, grid, by="sheet_id", holes="fill")
+    size = sum(os.path.getsize(path) for path in shapefile.shard_files(shards_dir))
+    return rasterize(feats, grid, by="sheet_id", holes="fill", tasks=max(task_count(spark), -(-size // TASK_BYTES)))
 
 
 def new_run(folder: str) -> str:
