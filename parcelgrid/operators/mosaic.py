@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelgrid.config import BLOCK_COLS, GRID, MAX_LEVEL, Grid
+from parcelgrid.config import BLOCK_COLS, GRID, MAX_LEVEL, Grid, input_tasks
 from parcelgrid.operators.rasterize import partition_spans, polygon_spans, span_cells
 
 _BLOCK_SHIFT = BLOCK_COLS.bit_length() - 1
@@ -57,23 +57,27 @@ def _majority_levels(cells: DataFrame, keys: list[str], max_level: int) -> DataF
     """Majority value of every non-empty block at levels 1..max_level.
 
     Each level is computed from level 0 (a majority of majorities differs);
-    ties go to the lowest value.  Levels are exploded before one aggregation so
-    the cells are read once; map-side partial counting shrinks each level's
-    share of the shuffle by its block area.
+    ties go to the lowest value.  Cells are dealt once, by squares that hold
+    whole blocks of the top level, so every level is counted where its cells
+    are.  The number of tasks grows with the input, and a task's cells do not.
     """
-    levels = with_block(cells).select(
-        *keys, "row", "col", "value",
+    square = max(_BLOCK_SHIFT, max_level)
+    parts = [F.shiftright("row", max_level).alias("row_part"), F.shiftright("col", square).alias("col_part")]
+    dealt = cells.select(*keys, "row", "col", "value", *parts).repartition(input_tasks(cells), "row_part", "col_part")
+    levels = dealt.select(
+        *keys, "row_part", "col_part", "row", "col", "value",
         F.explode(F.sequence(F.lit(1), F.lit(max_level))).alias("level"),
     ).select(
-        *keys, F.col("level").cast("int").alias("level"),
+        *keys, "row_part", "col_part", F.col("level").cast("int").alias("level"),
         F.expr("shiftright(row, level)").alias("row"),
         F.expr("shiftright(col, level)").alias("col"),
         "value",
     )
-    counts = levels.groupBy(*keys, "level", "row", "col", "value").agg(F.count(F.lit(1)).alias("n"))
+    block = [*keys, "row_part", "col_part", "level", "row", "col"]
+    counts = levels.groupBy(*block, "value").agg(F.count(F.lit(1)).alias("n"))
     # Rank by count, then by lowest value: pack both into one orderable long.
     rank = F.col("n") * F.lit(1 << 32) + (F.lit(2147483647).cast("long") - F.col("value").cast("long"))
-    return counts.groupBy(*keys, "level", "row", "col").agg(F.max_by("value", rank).alias("value")).select(
+    return counts.groupBy(*block).agg(F.max_by("value", rank).alias("value")).select(
         *keys, "level", "row", "col", F.col("value").cast("int").alias("value")
     )
 

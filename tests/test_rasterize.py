@@ -125,3 +125,16 @@ def test_tasks_grow_with_the_stored_input(spark, features, tmp_path, monkeypatch
     spread = rasterize(stored, UNIT)
     assert spread.rdd.getNumPartitions() > usual.rdd.getNumPartitions() == task_count(spark)
     assert sorted(spread.collect()) == sorted(usual.collect())
+
+
+def test_overviews_are_counted_in_as_many_tasks_as_their_cells_need(spark, tmp_path, monkeypatch):
+    grid = spark.range(40 * 600).selectExpr("id DIV 600 AS row", "id % 600 AS col", "CAST(id % 7 AS INT) AS value")
+    grid.coalesce(1).write.parquet(str(tmp_path / "cells"))
+    stored = spark.read.parquet(str(tmp_path / "cells"))
+    usual = mosaic.overviews(stored)
+    monkeypatch.setattr(config, "TASK_BYTES", 200)
+    spread = mosaic.overviews(stored)
+    assert spread.rdd.getNumPartitions() > usual.rdd.getNumPartitions() == task_count(spark)
+    assert sorted(spread.collect()) == sorted(usual.collect())
+    # Each block of the levels once, though a level's blocks lie in many tasks.
+    assert spread.groupBy("level").count().orderBy("level").collect() == [(1, 20 * 300), (2, 10 * 150), (3, 5 * 75)]
