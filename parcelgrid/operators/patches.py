@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelgrid.config import BLOCK_COLS, GRID, Grid, ship_package, shared_dir
+from parcelgrid.config import BLOCK_COLS, GRID, Grid, input_tasks, ship_package, shared_dir
 from parcelgrid.operators.mosaic import with_block
 
 # Rows and columns of the blocks in which cells are joined first.
@@ -118,7 +118,8 @@ def land_patches(cells: DataFrame) -> DataFrame:
     ship_package(cells.sparkSession)
     mark = F.col("mark") if "mark" in cells.columns else F.lit(False)
     strips = with_block(cells).groupBy("row", "blk").agg(F.collect_list(F.struct("col", "value", mark.alias("mark"))).alias("cells"))
-    blocks = strips.groupBy(F.floor(F.col("row") / SIDE), "blk").applyInPandas(block_patches, _BLOCK_PATCH)
+    dealt = strips.withColumn("band", F.floor(F.col("row") / SIDE)).repartition(input_tasks(cells), "band", "blk")
+    blocks = dealt.groupBy("band", "blk").applyInPandas(block_patches, _BLOCK_PATCH)
     shared_dir(cells.sparkSession)
     blocks = blocks.checkpoint(eager=True)
     leaving = blocks.select(F.explode("leaving").alias("at"), "value", F.col("patch").alias("a"))
