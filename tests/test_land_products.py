@@ -152,3 +152,21 @@ def test_land_change_compares_two_whole_rasters(spark, small_dir, tmp_path):
     assert {(r.row, r.col): (r.old_value, r.new_value) for r in changed} == {at: p for at, p in pairs.items() if p[0] != p[1]}
     swapped = rows_of_spark(q.land_change_raster_job(spark, small_dir, *dates[::-1]).select("new_value", "old_value", "n_cells"))
     assert swapped == rows_of_spark(found)
+
+
+def test_tasks_that_hold_blocks_grow_with_the_stored_cells(spark, tmp_path, monkeypatch):
+    from parcelgrid import config
+    from parcelgrid.operators import patches
+    from parcelgrid.sources import geotiff
+
+    columns = ["id div 2000 AS row", "id % 2000 AS col", "CAST(id % 3 AS INT) AS value", "0L AS raster_id", "0 AS level"]
+    spark.range(20000).selectExpr(*columns).write.parquet(str(tmp_path / "cells"))
+    cells = spark.read.parquet(str(tmp_path / "cells"))
+    monkeypatch.setattr(config, "TASK_BYTES", 500)
+    wanted = config.input_tasks(cells)
+    assert wanted > config.task_count(spark)
+    assert geotiff.write_rasters(cells, str(tmp_path / "rasters")).rdd.getNumPartitions() == wanted
+    tasks, checkpoint = [], type(cells).checkpoint
+    monkeypatch.setattr(type(cells), "checkpoint", lambda df, eager=True: tasks.append(df.rdd.getNumPartitions()) or checkpoint(df, eager))
+    assert patches.land_patches(cells).agg({"n_cells": "sum"}).first()[0] == 20000
+    assert tasks[0] == wanted
